@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import cleaning
-from tillroll.plans import reports
+from tillroll.plans import deliveries, quality, reports
 from tillroll.schema import require_rows
-from tillroll.sources.tables import raw_lines
+from tillroll.sources.tables import file_manifest, raw_lines
 
 HOME = reports.HOME
 
@@ -215,3 +215,53 @@ def top_products_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nonpositive_price_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.nonpositive_price_sales(_lines(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def invoice_date_parsing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.invoice_date_parsing(raw_lines(spark, tables_dir))
+
+
+def quantity_parsing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.quantity_parsing(raw_lines(spark, tables_dir))
+
+
+def price_parsing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.price_parsing(raw_lines(spark, tables_dir))
+
+
+def customer_id_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.customer_id_normalization(raw_lines(spark, tables_dir))
+
+
+def rejected_price_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.rejected_price_lines(raw_lines(spark, tables_dir))
+
+
+def unparsed_date_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.unparsed_date_values(raw_lines(spark, tables_dir))
+
+
+def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.null_profile(raw_lines(spark, tables_dir))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.repeated_lines(raw_lines(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- deliveries
+
+
+def deduplicated_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.deduplicated_deliveries(raw_lines(spark, tables_dir), file_manifest(spark, tables_dir))
+
+
+def late_lines_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.late_lines_by_file(raw_lines(spark, tables_dir), file_manifest(spark, tables_dir))
+
+
+def file_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.file_delivery_report(raw_lines(spark, tables_dir), file_manifest(spark, tables_dir))
