@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import cleaning
-from tillroll.plans import deliveries, quality, reports
+from tillroll.plans import deliveries, pipeline, quality, reports
 from tillroll.schema import require_rows
-from tillroll.sources.tables import file_manifest, raw_lines
+from tillroll.storage import work_dir
+from tillroll.sources import landing
+from tillroll.sources.tables import file_manifest, raw_lines, read_table
 
 HOME = reports.HOME
 
@@ -265,3 +267,50 @@ def late_lines_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def file_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.file_delivery_report(raw_lines(spark, tables_dir), file_manifest(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- landing folders
+
+
+def _landing(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, tables_dir, "landing_csv_files"), read_table(spark, tables_dir, "landing_workbooks")
+
+
+def validate_landing_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.validate_landing_headers(*_landing(spark, tables_dir))
+
+
+def read_landing_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.read_landing_csv(_landing(spark, tables_dir)[0])
+
+
+def read_landing_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.read_landing_workbooks(_landing(spark, tables_dir)[1])
+
+
+def ingest_preferred_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.ingest_preferred_source(*_landing(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- whole job and outputs
+
+
+def answer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pipeline.answer_summary(_lines(spark, tables_dir), HOME)
+
+
+def answer_summary_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the text summary to a fresh folder and returns its lines."""
+    summary = pipeline.answer_summary(_lines(spark, tables_dir), HOME)
+    return pipeline.write_summary(summary, work_dir(spark, "answer_summary_text"))
+
+
+def retail_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the whole job into a fresh output folder and returns the rows written per output."""
+    return pipeline.retail_etl_run(spark, raw_lines(spark, tables_dir), work_dir(spark, "retail_etl_run"), HOME)
+
+
+def publish_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes products_by_revenue as one CSV file and returns its records read back as text."""
+    report = reports.products_by_revenue(_lines(spark, tables_dir))
+    return pipeline.publish_report_csv(spark, report, work_dir(spark, "publish_report_csv"), single_file=True)
