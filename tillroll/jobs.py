@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import cleaning
-from tillroll.plans import deliveries, pipeline, quality, reports
+from tillroll.plans import analytics, deliveries, pipeline, quality, reports
 from tillroll.schema import require_rows
 from tillroll.storage import work_dir
 from tillroll.sources import landing
@@ -314,3 +314,56 @@ def publish_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes products_by_revenue as one CSV file and returns its records read back as text."""
     report = reports.products_by_revenue(_lines(spark, tables_dir))
     return pipeline.publish_report_csv(spark, report, work_dir(spark, "publish_report_csv"), single_file=True)
+
+
+def landing_batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the job per landing folder into a fresh output folder and returns each folder's outcome."""
+    csv_files, workbooks = _landing(spark, tables_dir)
+    return pipeline.landing_batch_run(spark, csv_files, workbooks, work_dir(spark, "landing_batch_run"), HOME)
+
+
+# ---------------------------------------------------------------- analytics
+
+
+def customer_rank_within_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.customer_rank_within_country(_lines(spark, tables_dir))
+
+
+def approx_customer_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.approx_customer_count(_lines(spark, tables_dir))
+
+
+def approx_invoice_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.approx_invoice_count(_lines(spark, tables_dir))
+
+
+def approx_monthly_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.approx_monthly_customers(_lines(spark, tables_dir))
+
+
+def approx_invoice_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.approx_invoice_value_quantiles(_lines(spark, tables_dir))
+
+
+def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.approx_top_products(_lines(spark, tables_dir))
+
+
+def invoice_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.invoice_value_quantiles(_lines(spark, tables_dir))
+
+
+def customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.customer_rfm(_lines(spark, tables_dir))
+
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.customer_segments(_lines(spark, tables_dir))
+
+
+def product_pairs_support(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.product_pairs_support(_lines(spark, tables_dir))
+
+
+def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.monthly_revenue_forecast(_lines(spark, tables_dir))

@@ -236,3 +236,69 @@ def publish_report_csv(
     """Write a report as a CSV folder and return its records read back as text."""
     sinks.write_csv(report, path, single_file=single_file)
     return sinks.read_csv_text(spark, path)
+
+
+def landing_batch_run(
+    spark: SparkSession, csv_files: DataFrame, workbooks: DataFrame, out_dir: str, home: str = HOME
+) -> DataFrame:
+    """Run the job once per landing folder, every folder independently, in one Spark job.
+
+    Each folder's chosen file (its workbook, else its CSV) is validated; a folder whose
+    file lacks a required column gets status 'missing columns', one whose lines all fail
+    cleaning 'no rows', the others 'ok' with their clean line count, invoice count and
+    revenue. A failing folder never stops the others, since each outcome is a row of one
+    grouped computation rather than an exception. Each folder's clean lines and result
+    row are written under its own ``batch=`` folder of ``out_dir`` with dynamic partition
+    overwrite, so rerunning a folder replaces only that folder's output.
+    """
+    from tillroll.sources.landing import (
+        chosen_files,
+        folder_of,
+        ingest_preferred_source,
+        validate_csv_headers,
+        validate_workbook_headers,
+    )
+
+    wb, csv_only = chosen_files(csv_files, workbooks)
+    checks = validate_workbook_headers(wb).unionByName(validate_csv_headers(csv_only))
+    per_folder = checks.groupBy(folder_of("path").alias("batch")).agg(F.bool_and("valid").alias("valid"))
+
+    lines = clean_lines(ingest_preferred_source(csv_files, workbooks), keep=("batch",))
+    out = out_dir.rstrip("/")
+    staged = stage_table(lines, work_dir(spark, "landing_batch_lines"))
+    (
+        staged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch")
+        .parquet(f"{out}/clean_lines")
+    )
+    figures = staged.groupBy("batch").agg(
+        F.count(F.lit(1)).alias("n_clean_rows"),
+        (F.count_distinct("invoice_no") + F.coalesce(F.max(F.col("invoice_no").isNull().cast("int")), F.lit(0))).alias("n_invoices"),
+        F.sum(F.when(F.col("quantity") > 0, F.col("amount"))).cast("double").alias("revenue"),
+    )
+    joined = per_folder.join(figures, on="batch", how="left")
+    status = (
+        F.when(~F.col("valid"), F.lit("missing columns"))
+        .when(F.coalesce(F.col("n_clean_rows"), F.lit(0)) == 0, F.lit("no rows"))
+        .otherwise(F.lit("ok"))
+    )
+    ok = status == F.lit("ok")
+    result = joined.select(
+        "batch",
+        status.alias("status"),
+        F.when(ok, F.col("n_clean_rows")).cast("bigint").alias("n_clean_rows"),
+        F.when(ok, F.col("n_invoices")).cast("bigint").alias("n_invoices"),
+        F.when(ok, F.col("revenue")).alias("revenue"),
+    )
+    (
+        result.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch")
+        .parquet(f"{out}/results")
+    )
+    return (
+        spark.read.schema(result.schema)
+        .parquet(f"{out}/results")
+        .select("batch", "status", "n_clean_rows", "n_invoices", "revenue")
+    )
