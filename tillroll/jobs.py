@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import cleaning
-from tillroll.plans import analytics, deliveries, pipeline, quality, reports
+from tillroll.plans import analytics, deliveries, incremental, pipeline, quality, reports
 from tillroll.schema import require_rows
 from tillroll.storage import work_dir
 from tillroll.sources import landing
@@ -367,3 +367,40 @@ def product_pairs_support(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.monthly_revenue_forecast(_lines(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- incremental tables
+
+# Files that arrived before this moment form the initial load of the merge jobs.
+MERGE_CUTOFF = "2024-07-01 00:00:00"
+
+
+def merge_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Builds the stored monthly revenue from early files, merges the rest (twice), returns the table."""
+    table = incremental.monthly_revenue_table(spark, work_dir(spark, "merge_monthly_revenue"))
+    incremental.build_and_merge(table, raw_lines(spark, tables_dir), file_manifest(spark, tables_dir), MERGE_CUTOFF)
+    return incremental.months_from_table(table)
+
+
+def merge_customer_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Builds the stored customer spend from early files, merges the rest (twice), returns the table."""
+    table = incremental.customer_spend_table(spark, work_dir(spark, "merge_customer_spend"))
+    incremental.build_and_merge(table, raw_lines(spark, tables_dir), file_manifest(spark, tables_dir), MERGE_CUTOFF)
+    return incremental.customers_from_table(table)
+
+
+def merge_product_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Builds the stored product dimension from early files, merges the rest, returns the table."""
+    table = incremental.product_dimension_table(spark, work_dir(spark, "merge_product_dimension"))
+    incremental.build_and_merge(table, raw_lines(spark, tables_dir), file_manifest(spark, tables_dir), MERGE_CUTOFF)
+    return table.read()
+
+
+def reload_files_idempotent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads every manifest file, reloads the five earliest, and returns the fact table."""
+    raw = raw_lines(spark, tables_dir)
+    manifest = file_manifest(spark, tables_dir)
+    path = work_dir(spark, "reload_files_idempotent")
+    incremental.load_files(spark, raw, manifest.select(manifest["file_name"].alias("source_file")), path)
+    incremental.load_files(spark, raw, incremental.earliest_files(manifest, 5), path)
+    return incremental.read_fact_table(spark, path)

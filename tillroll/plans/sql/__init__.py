@@ -2,7 +2,7 @@
 
 Each ``<report>.sql`` file holds the body of one report over two named inputs:
 ``clean_lines`` (the clean fact table, defined by ``clean_invoice_lines.sql`` over the
-raw table ``invoice_lines_raw``) and ``sales`` (its lines with a positive quantity).
+raw table ``invoice_lines_raw``, with the delivered file name as an extra last column) and ``sales`` (its lines with a positive quantity).
 :func:`reference_sql` assembles a complete statement; tests run it with DuckDB over the
 same Parquet tables and compare the answer with the Spark job's.
 """
@@ -29,7 +29,7 @@ def reference_sql(name: str) -> str:
     """A complete DuckDB statement for report ``name`` over ``invoice_lines_raw``."""
     clean = _read("clean_invoice_lines")
     if name == "clean_invoice_lines":
-        return clean
+        return f"SELECT * EXCLUDE (source_file) FROM (\n{clean}\n)"
     body = _read(name)
     ctes = f"clean_lines AS (\n{clean}\n),\nsales AS (SELECT * FROM clean_lines WHERE quantity > 0)"
     if body[:4].upper() == "WITH":

@@ -1,10 +1,10 @@
 -- Clean invoice lines: the eleven-column fact table, in DuckDB SQL over invoice_lines_raw.
 -- Numbers are plain decimal text with optional sign, point and exponent; dates are read
 -- month first as M/d/yyyy H:mm, else as yyyy-MM-dd HH:mm:ss; a line without a readable
--- price is dropped.
+-- price is dropped. The delivered file name is carried along as a last column.
 WITH parsed AS (
   SELECT
-    InvoiceNo, StockCode, Description, Country, CustomerID,
+    InvoiceNo, StockCode, Description, Country, CustomerID, source_file,
     CASE WHEN regexp_full_match(Quantity, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
          THEN TRY_CAST(regexp_replace(Quantity, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS q_num,
     CASE WHEN regexp_full_match(UnitPrice, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
@@ -30,7 +30,8 @@ WITH parsed AS (
     coalesce(ts_slash, ts_iso)::TIMESTAMP AS invoice_ts,
     unit_price,
     CASE WHEN suffix(CustomerID, '.0') THEN left(CustomerID, length(CustomerID) - 2) ELSE CustomerID END AS customer_id,
-    Country AS country
+    Country AS country,
+    source_file
   FROM parsed
   WHERE unit_price IS NOT NULL
 )
@@ -39,5 +40,6 @@ SELECT
   -- Two-place rounding, half away from zero, of the double product's shortest decimal form.
   TRY_CAST(round(TRY_CAST(TRY_CAST(quantity::DOUBLE * unit_price AS VARCHAR) AS DECIMAL(38,20)), 2) AS DECIMAL(18,2)) AS amount,
   strftime(invoice_ts, '%Y-%m') AS year_month,
-  coalesce(quantity < 0, false) AS is_return
+  coalesce(quantity < 0, false) AS is_return,
+  source_file
 FROM typed
