@@ -27,10 +27,15 @@ def available() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """A complete DuckDB statement for report ``name`` over ``invoice_lines_raw``."""
-    clean = _read("clean_invoice_lines")
     if name == "clean_invoice_lines":
-        return f"SELECT * EXCLUDE (source_file) FROM (\n{clean}\n)"
-    body = _read(name)
+        return f"SELECT * EXCLUDE (source_file) FROM (\n{_read('clean_invoice_lines')}\n)"
+    return compose(_read(name))
+
+
+def compose(body: str) -> str:
+    """A complete DuckDB statement from a report body over ``clean_lines`` and ``sales``."""
+    clean = _read("clean_invoice_lines")
+    body = body.strip()
     ctes = f"clean_lines AS (\n{clean}\n),\nsales AS (SELECT * FROM clean_lines WHERE quantity > 0)"
     if body[:4].upper() == "WITH":
         return f"WITH {ctes},\n{body[4:].lstrip()}"
