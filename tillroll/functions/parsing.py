@@ -21,10 +21,6 @@ ISO_DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
 SLASH_DATE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})\z"
 ISO_DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 
-INT_MIN = -2147483648
-INT_MAX = 2147483647
-
-
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -39,9 +35,12 @@ def parse_number(c) -> Column:
 
 
 def parse_quantity(c) -> Column:
-    """Text as an int, truncated toward zero; NULL if unreadable or outside the int range."""
-    d = parse_number(c)
-    return F.when((d > F.lit(INT_MIN - 1.0)) & (d < F.lit(INT_MAX + 1.0)), d.cast("int"))
+    """Text as an int, truncated toward zero; NULL if unreadable or outside the int range.
+
+    ``try_cast`` from double to int truncates and gives NULL on overflow, in both ANSI
+    and legacy mode.
+    """
+    return parse_number(c).try_cast("int")
 
 
 def parse_price(c) -> Column:
@@ -50,20 +49,27 @@ def parse_price(c) -> Column:
 
 
 def _slash_ts(c: Column) -> Column:
-    g = [F.regexp_extract(c, SLASH_DATE_PATTERN, i).cast("int") for i in range(1, 6)]
-    month, day, year, hour, minute = g
-    return F.when(
-        c.rlike(SLASH_DATE_PATTERN),
-        F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0)),
-    )
+    # Guarded by the full-match pattern, the text is "M/d/yyyy H:mm" with one- or two-digit
+    # fields; they are cut out by delimiter search, which is cheaper than a regex split.
+    date_part = F.substring_index(c, " ", 1)
+    time_part = F.substring_index(c, " ", -1)
+    month = F.substring_index(date_part, "/", 1)
+    day = F.substring_index(F.substring_index(date_part, "/", 2), "/", -1)
+    year = F.substring_index(date_part, "/", -1)
+    hour = F.substring_index(time_part, ":", 1)
+    minute = F.substring_index(time_part, ":", -1)
+    fields = [f.try_cast("int") for f in (year, month, day, hour, minute)]
+    return F.when(c.rlike(SLASH_DATE_PATTERN), F.try_make_timestamp_ntz(*fields, F.lit(0)))
 
 
 def _iso_ts(c: Column) -> Column:
-    g = [F.regexp_extract(c, ISO_DATE_PATTERN, i).cast("int") for i in range(1, 7)]
-    year, month, day, hour, minute, second = g
+    # Guarded by the full-match pattern, every field sits at a fixed position.
+    def field(pos: int, length: int) -> Column:
+        return F.substring(c, pos, length).try_cast("int")
+
     return F.when(
         c.rlike(ISO_DATE_PATTERN),
-        F.try_make_timestamp_ntz(year, month, day, hour, minute, second),
+        F.try_make_timestamp_ntz(field(1, 4), field(6, 2), field(9, 2), field(12, 2), field(15, 2), field(18, 2)),
     )
 
 

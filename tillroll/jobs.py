@@ -22,7 +22,7 @@ HOME = reports.HOME
 
 def clean_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eleven-column clean fact table."""
-    return cleaning.clean_lines(raw_lines(spark, tables_dir))
+    return cleaning.clean_lines(cleaning.spread_over_cores(raw_lines(spark, tables_dir)))
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:

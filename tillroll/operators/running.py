@@ -8,7 +8,8 @@ the work. This operator instead
    partitions of similar size, and sorts each partition;
 2. computes running values inside each partition in one pass (``mapInArrow``), along
    with the partition number and each row's position in it;
-3. stages that result (a reliable checkpoint, so partition numbers stay fixed);
+3. stages that result as a table in the shared checkpoint folder, so partition
+   numbers stay fixed;
 4. derives, per partition, how much of its first group lies in earlier partitions —
    a table with one row per partition, whose size is bounded by the partition count,
    so it is broadcast — and adds that offset to the rows of the partition's first group.
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.runtime import ship_package_code
+from tillroll.storage import stage
 
 ship_package_code()
 
@@ -132,7 +134,7 @@ def running_total(
     local = sorted_df.mapInArrow(_local_running(group_cols, value_col, out_col), out_schema)
     # Stage the per-partition result so that partition numbers cannot change between
     # the summary below and the final join.
-    local = local.checkpoint(eager=True)
+    local = stage(local, "running_total")
 
     g = F.struct(*[F.col(c) for c in group_cols]) if group_cols else F.lit(0)
     summary = local.groupBy("_pid").agg(

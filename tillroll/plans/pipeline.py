@@ -17,7 +17,7 @@ from tillroll.functions.money import count_mean_rounded, exact_sum, mean_rounded
 from tillroll.operators.cleaning import clean_lines
 from tillroll.plans import reports
 from tillroll.schema import REQUIRED_COLUMNS, require_columns, require_rows
-from tillroll.storage import work_dir
+from tillroll.storage import stage, work_dir
 
 HOME = reports.HOME
 
@@ -81,33 +81,72 @@ def _winner(q: int, ranked: DataFrame, value: F.Column) -> DataFrame:
     return _answer(q, one, F.coalesce(F.col("v"), F.lit("NULL")))
 
 
+def _top(df: DataFrame, measure: str, keys: list[str], k: int) -> DataFrame:
+    return df.orderBy(F.col(measure).desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in keys]).limit(k)
+
+
 def answer_summary(lines: DataFrame, home: str = HOME) -> DataFrame:
     """The ten headline answers as (question, label, value) text rows.
 
-    The four answers that rest on per-invoice figures (invoices, mean ticket, lines per
-    invoice, return share) share one aggregation by invoice.
+    All ten come from one grouping-sets aggregation over a single scan: per invoice,
+    per customer, per product (code and description), per country and per month. That
+    aggregate is staged once and every answer reads it.
     """
     q = F.col("quantity")
-    per_invoice = lines.groupBy("invoice_no").agg(
+    sale = q > 0
+    keys = ["invoice_no", "customer_id", "stock_code", "description", "country", "year_month"]
+    sets = [["invoice_no"], ["customer_id"], ["stock_code", "description"], ["country"], ["year_month"]]
+    foreign = sale & F.col("country").isNotNull() & (F.col("country") != F.lit(home))
+    g = lines.groupingSets(sets, *keys).agg(
+        F.grouping("invoice_no").alias("g_inv"),
+        F.grouping("customer_id").alias("g_cust"),
+        F.grouping("stock_code").alias("g_prod"),
+        F.grouping("country").alias("g_country"),
+        F.grouping("year_month").alias("g_month"),
         F.count("stock_code").alias("n_lines"),
-        F.bool_or("is_return").alias("has_return"),
-        exact_sum(F.when(q > 0, F.col("amount"))).alias("total"),
-        F.max((q > 0).cast("int")).alias("has_sale"),
+        F.max(F.col("is_return").cast("int")).alias("has_return"),
+        F.max(sale.cast("int")).alias("has_sale"),
+        exact_sum(F.when(sale, F.col("amount"))).alias("sales_amount"),
+        F.sum(F.when(sale, q)).alias("units"),
+        F.max(foreign.cast("int")).alias("has_foreign"),
+        exact_sum(F.when(foreign, F.col("amount"))).alias("foreign_amount"),
     )
+    # Staged once: every answer below reads this aggregate, which holds one row per
+    # invoice, customer, product, country and month rather than one per line.
+    g = stage(g, "answer_summary")
+    per_invoice = g.where(F.col("g_inv") == 0)
     inv = per_invoice.agg(
         F.count(F.lit(1)).alias("n_invoices"),
-        F.count_if("has_return").alias("n_return"),
-        mean_rounded(F.when(F.col("has_sale") == 1, F.col("total"))).alias("avg_ticket"),
+        F.count_if(F.col("has_return") == 1).alias("n_return"),
+        mean_rounded(F.when(F.col("has_sale") == 1, F.col("sales_amount"))).alias("avg_ticket"),
         F.min("n_lines").alias("min_lines"),
         F.max("n_lines").alias("max_lines"),
         count_mean_rounded("n_lines").alias("avg_lines"),
     ).withColumn("pct", percent_half_even("n_return", "n_invoices"))
 
-    # At most k rows; numbering them needs no partitioning.
-    foreign = reports.top_foreign_countries(lines, home, 5).withColumn(
+    customers = g.where((F.col("g_cust") == 0) & F.col("customer_id").isNotNull())
+    n_customers = customers.agg(F.count(F.lit(1)).alias("n_customers"))
+    top_customer = _top(
+        customers.where(F.col("has_sale") == 1).select("customer_id", F.col("sales_amount").alias("revenue")),
+        "revenue",
+        ["customer_id"],
+        1,
+    )
+    months = g.where((F.col("g_month") == 0) & (F.col("has_sale") == 1)).select(
+        "year_month", F.col("sales_amount").alias("revenue")
+    )
+    revenue = months.agg(F.sum("revenue").alias("revenue"))
+    top_month = _top(months, "revenue", ["year_month"], 1)
+    products = g.where((F.col("g_prod") == 0) & (F.col("has_sale") == 1)).select("stock_code", "description", "units")
+    top_product = _top(products, "units", ["stock_code", "description"], 1)
+    countries = g.where((F.col("g_country") == 0) & (F.col("has_foreign") == 1)).select(
+        "country", F.col("foreign_amount").alias("revenue")
+    )
+    # At most five rows; numbering them needs no partitioning.
+    top_countries = _top(countries, "revenue", ["country"], 5).withColumn(
         "i", F.row_number().over(Window.orderBy(F.col("revenue").desc_nulls_last(), F.col("country")))
     )
-    countries = foreign.agg(
+    country_list = top_countries.agg(
         F.array_join(
             F.transform(F.array_sort(F.collect_list(F.struct("i", "country"))), lambda s: s["country"]),
             ", ",
@@ -115,26 +154,14 @@ def answer_summary(lines: DataFrame, home: str = HOME) -> DataFrame:
     )
     parts = [
         _answer(1, inv, _count("n_invoices")),
-        _answer(2, reports.customer_count(lines), _count("n_customers")),
-        _answer(3, reports.total_revenue(lines), _money("revenue")),
-        _winner(
-            4,
-            reports.top_product_by_units(lines),
-            F.concat(_text("description"), F.lit(" ("), _count("units"), F.lit(")")),
-        ),
-        _winner(
-            5,
-            reports.top_customer_by_spend(lines),
-            F.concat(_text("customer_id"), F.lit(" ("), _money("revenue"), F.lit(")")),
-        ),
-        _answer(6, countries, F.coalesce(F.col("v"), F.lit(""))),
+        _answer(2, n_customers, _count("n_customers")),
+        _answer(3, revenue, _money("revenue")),
+        _winner(4, top_product, F.concat(_text("description"), F.lit(" ("), _count("units"), F.lit(")"))),
+        _winner(5, top_customer, F.concat(_text("customer_id"), F.lit(" ("), _money("revenue"), F.lit(")"))),
+        _answer(6, country_list, F.coalesce(F.col("v"), F.lit(""))),
         _answer(7, inv, _money("avg_ticket")),
         _answer(8, inv, F.concat_ws(", ", _count("min_lines"), _count("max_lines"), _money("avg_lines"))),
-        _winner(
-            9,
-            reports.best_month_by_revenue(lines),
-            F.concat(_text("year_month"), F.lit(" ("), _money("revenue"), F.lit(")")),
-        ),
+        _winner(9, top_month, F.concat(_text("year_month"), F.lit(" ("), _money("revenue"), F.lit(")"))),
         _answer(
             10,
             inv,
@@ -185,12 +212,6 @@ def report_frames(lines: DataFrame, home: str = HOME) -> dict[str, DataFrame]:
     }
 
 
-def stage_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return it read back (lineage cut at the write)."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def retail_etl_run(
     spark: SparkSession,
     raw: DataFrame,
@@ -205,28 +226,29 @@ def retail_etl_run(
     the summary's ten answer lines.
     """
     require_columns(raw, REQUIRED_COLUMNS)
-    staged = work_dir(spark, "clean_lines")
-    lines = stage_table(clean_lines(raw), staged)
+    lines = stage(clean_lines(raw), "clean_lines")
     require_rows(lines)
     out = out_dir.rstrip("/")
     for name, df in report_frames(lines, home).items():
         sinks.write_csv(df, f"{out}/{name}", single_file=single_file)
     write_summary(answer_summary(lines, home), f"{out}/summary")
-    counts = [
-        sinks.read_csv_text(spark, f"{out}/{name}").agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(name).alias("output"), "n_rows"
-        )
-        for name in REPORT_OUTPUTS
-    ]
+    # One read of every written folder counts the data records of each (headers are
+    # skipped per file); a folder with no record still gets its row through the join.
+    written = sinks.read_csv_text(spark, [f"{out}/{name}" for name in REPORT_OUTPUTS]).select(
+        F.regexp_extract(F.input_file_name(), r"/([^/]+)/[^/]+$", 1).alias("output")
+    )
+    counts = written.groupBy("output").agg(F.count(F.lit(1)).alias("n_rows"))
+    names = spark.createDataFrame([(n,) for n in REPORT_OUTPUTS], "output string")
+    per_folder = names.join(counts, on="output", how="left").select(
+        "output", F.coalesce(F.col("n_rows"), F.lit(0)).alias("n_rows")
+    )
     summary_rows = (
         sinks.read_text_lines(spark, f"{out}/summary")
         .where(F.col("line_no") > 3)
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .select(F.lit("summary").alias("output"), "n_rows")
     )
-    result = counts[0]
-    for c in counts[1:] + [summary_rows]:
-        result = result.unionByName(c)
+    result = per_folder.unionByName(summary_rows)
     return result.select("output", F.col("n_rows").cast("bigint"))
 
 
@@ -265,7 +287,7 @@ def landing_batch_run(
 
     lines = clean_lines(ingest_preferred_source(csv_files, workbooks), keep=("batch",))
     out = out_dir.rstrip("/")
-    staged = stage_table(lines, work_dir(spark, "landing_batch_lines"))
+    staged = stage(lines, "landing_batch_lines")
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

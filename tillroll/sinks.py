@@ -44,8 +44,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV folder written by :func:`write_csv`, every field as text, in file order."""
+def read_csv_text(spark: SparkSession, path) -> DataFrame:
+    """A CSV folder (or list of folders) written by :func:`write_csv`, every field as text."""
     return (
         spark.read.options(**CSV_OPTIONS)
         .option("inferSchema", False)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -34,3 +34,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path for one run of job ``name`` under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/tillroll/{name}/{uuid.uuid4().hex}"
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under a fresh work folder and return it read back.
+
+    Used where several later steps read one intermediate result: it is computed by a
+    single job, and the lineage is cut at durable shared storage, so a lost executor
+    costs a re-read, not a recomputation. (A reliable ``checkpoint`` of an uncached
+    DataFrame would compute it twice.)
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
