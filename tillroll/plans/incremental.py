@@ -176,7 +176,9 @@ def product_dimension_table(spark: SparkSession, path: str, n_buckets: int = DEF
     """Stored smallest description per product code, upserted by stock_code."""
 
     def aggregate(lines: DataFrame) -> DataFrame:
-        return lines.groupBy("stock_code").agg(F.min("description").alias("description"))
+        pairs = lines.select("stock_code", "description").distinct()
+        # min_by(x, x) equals min(x); it keeps the optimizer from dropping the distinct.
+        return pairs.groupBy("stock_code").agg(F.min_by("description", "description").alias("description"))
 
     return KeyedTable(spark, path, ["stock_code"], ["description"], aggregate, _smallest_text, n_buckets)
 

@@ -191,21 +191,36 @@ def top_customers_by_country(lines: DataFrame, n: int = 3) -> DataFrame:
 
 
 def product_dimension(lines: DataFrame) -> DataFrame:
-    """One description per product code: the smallest non-NULL one by code point."""
-    return lines.groupBy("stock_code").agg(F.min("description").alias("description"))
+    """One description per product code: the smallest non-NULL one by code point.
+
+    The (code, description) pairs are deduplicated first with a hash aggregation, so the
+    string ``min`` (which Spark evaluates with a sort-based aggregate) only sees the few
+    distinct pairs rather than every line.
+    """
+    pairs = lines.select("stock_code", "description").distinct()
+    # min_by(x, x) equals min(x) (NULLs ignored); it is used because the optimizer drops a
+    # distinct under a plain min as redundant, which would bring back the sort of every line.
+    return pairs.groupBy("stock_code").agg(F.min_by("description", "description").alias("description"))
 
 
 def products_by_revenue(lines: DataFrame, k: int | None = None) -> DataFrame:
     """Products ranked by sales revenue, each with its one description from the dimension.
 
     The revenue and the dimension are both keyed by stock code, so they come from one
-    aggregation over one scan instead of two aggregations and a join. The NULL code
-    keeps a NULL description, as an equi-join would give it.
+    scan: a hash aggregation by (code, description) sums sales and marks codes with a
+    sale, then a small aggregation by code adds up revenue and takes the smallest
+    description. This replaces two aggregations and a join. The NULL code keeps a NULL
+    description, as an equi-join would give it.
     """
-    agg = lines.groupBy("stock_code").agg(
-        money_sum(F.when(F.col("quantity") > 0, F.col("amount"))).alias("revenue"),
+    sale = F.col("quantity") > 0
+    by_pair = lines.groupBy("stock_code", "description").agg(
+        exact_sum(F.when(sale, F.col("amount"))).alias("rev"),
+        F.max(sale.cast("int")).alias("has_sale"),
+    )
+    agg = by_pair.groupBy("stock_code").agg(
+        F.sum("rev").cast("double").alias("revenue"),
         F.min("description").alias("dim_description"),
-        F.max((F.col("quantity") > 0).cast("int")).alias("has_sale"),
+        F.max("has_sale").alias("has_sale"),
     )
     joined = agg.where(F.col("has_sale") == 1).select(
         "stock_code",
