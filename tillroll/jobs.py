@@ -215,6 +215,14 @@ def top_products_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_products_by_month(_lines(spark, tables_dir), 3)
 
 
+def monthly_new_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.monthly_new_customers(_lines(spark, tables_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.customer_cohort_retention(_lines(spark, tables_dir))
+
+
 def nonpositive_price_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.nonpositive_price_sales(_lines(spark, tables_dir))
 

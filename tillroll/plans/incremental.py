@@ -216,12 +216,12 @@ def load_files(spark: SparkSession, raw: DataFrame, files: DataFrame, table_path
     """Clean the lines of ``files`` and replace those files' rows in the fact table.
 
     The fact table is partitioned by ``source_file`` and written with dynamic partition
-    overwrite, so only the loaded files' partitions are replaced.
+    overwrite, so only the loaded files' partitions are replaced. Rows are not shuffled
+    by file before writing: one large file would otherwise be written by one task.
     """
     lines = clean_lines(lines_of_files(raw, files, keep=True), keep=("source_file",))
     (
-        lines.repartition("source_file")
-        .write.mode("overwrite")
+        lines.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("source_file")
         .parquet(table_path)

@@ -508,3 +508,49 @@ def prefix_vs_return_check(lines: DataFrame) -> DataFrame:
             F.count_if("all_return").cast("bigint").alias("n_all_return"),
         )
     )
+
+
+# ---------------------------------------------------------------- customer cohorts
+
+
+def _customer_months(lines: DataFrame) -> DataFrame:
+    """Distinct (customer, month) pairs with a sale; the pairs are few per customer, so a
+    customer holding many lines adds only a handful of rows to the later joins."""
+    return (
+        identified_sales(lines)
+        .where(F.col("year_month").isNotNull())
+        .select("customer_id", "year_month")
+        .distinct()
+    )
+
+
+def monthly_new_customers(lines: DataFrame) -> DataFrame:
+    """Known customers by the calendar month of their first dated sale."""
+    first = _customer_months(lines).groupBy("customer_id").agg(F.min("year_month").alias("year_month"))
+    return first.groupBy("year_month").agg(F.count(F.lit(1)).alias("n_new_customers")).orderBy("year_month")
+
+
+def customer_cohort_retention(lines: DataFrame) -> DataFrame:
+    """Share of each first-purchase cohort that buys again 0, 1, 2, ... months later.
+
+    cohort: month of a customer's first dated sale; months_since: months from the cohort
+    month to a month with a sale; n_customers: cohort members buying in that month;
+    retention_pct: their share of the cohort, rounded half away from zero.
+    """
+    activity = _customer_months(lines)
+    first = activity.groupBy("customer_id").agg(F.min("year_month").alias("cohort"))
+
+    def month_index(c: str):
+        return F.substring(F.col(c), 1, 4).cast("int") * 12 + F.substring(F.col(c), 6, 2).cast("int")
+
+    joined = activity.join(first, on="customer_id")
+    counts = joined.groupBy("cohort", (month_index("year_month") - month_index("cohort")).alias("months_since")).agg(
+        F.count(F.lit(1)).alias("n_customers")
+    )
+    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return counts.join(sizes, on="cohort").select(
+        "cohort",
+        F.col("months_since").cast("int"),
+        F.col("n_customers").cast("bigint"),
+        percent_half_up("n_customers", "cohort_size").alias("retention_pct"),
+    )
