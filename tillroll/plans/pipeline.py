@@ -9,6 +9,8 @@ rerun after a stop part-way leaves the same outputs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from tillroll.functions.money import count_mean_rounded, exact_sum, mean_rounded
 from tillroll.operators.cleaning import clean_lines
 from tillroll.plans import reports
 from tillroll.schema import REQUIRED_COLUMNS, require_columns, require_rows
-from tillroll.storage import stage, work_dir
+from tillroll.storage import stage
 
 HOME = reports.HOME
 
@@ -218,6 +220,7 @@ def retail_etl_run(
     out_dir: str,
     home: str = HOME,
     single_file: bool = False,
+    parallel_jobs: int = 4,
 ) -> DataFrame:
     """Run the whole job over raw text lines and write every result under ``out_dir``.
 
@@ -229,9 +232,16 @@ def retail_etl_run(
     lines = stage(clean_lines(raw), "clean_lines")
     require_rows(lines)
     out = out_dir.rstrip("/")
-    for name, df in report_frames(lines, home).items():
-        sinks.write_csv(df, f"{out}/{name}", single_file=single_file)
-    write_summary(answer_summary(lines, home), f"{out}/summary")
+    # The reports are independent Spark jobs over the staged table; submitting them from
+    # a few threads lets the scheduler overlap small jobs instead of running them back to back.
+    frames = report_frames(lines, home)
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        writes = [
+            pool.submit(sinks.write_csv, df, f"{out}/{name}", single_file) for name, df in frames.items()
+        ]
+        writes.append(pool.submit(write_summary, answer_summary(lines, home), f"{out}/summary"))
+        for w in writes:
+            w.result()
     # One read of every written folder counts the data records of each (headers are
     # skipped per file); a folder with no record still gets its row through the join.
     written = sinks.read_csv_text(spark, [f"{out}/{name}" for name in REPORT_OUTPUTS]).select(
@@ -296,7 +306,7 @@ def landing_batch_run(
     )
     figures = staged.groupBy("batch").agg(
         F.count(F.lit(1)).alias("n_clean_rows"),
-        (F.count_distinct("invoice_no") + F.coalesce(F.max(F.col("invoice_no").isNull().cast("int")), F.lit(0))).alias("n_invoices"),
+        reports.distinct_with_null("invoice_no").alias("n_invoices"),
         F.sum(F.when(F.col("quantity") > 0, F.col("amount"))).cast("double").alias("revenue"),
     )
     joined = per_folder.join(figures, on="batch", how="left")

@@ -21,12 +21,12 @@ from tillroll.functions.money import (
     percent_half_up,
 )
 from tillroll.operators.cleaning import foreign_sales, identified_sales, returns, sales
-from tillroll.operators.ranking import first_row, order_desc, rank_column, top_k, top_n_per_group
+from tillroll.operators.ranking import order_desc, top_k, top_n_per_group
 
 HOME = "United Kingdom"
 
 
-def _distinct_with_null(c: str):
+def distinct_with_null(c: str):
     """Distinct values of ``c`` with NULL counted as one value, as an aggregate column."""
     return F.count_distinct(F.col(c)) + F.coalesce(F.max(F.col(c).isNull().cast("int")), F.lit(0))
 
@@ -46,7 +46,7 @@ def clean_row_count(lines: DataFrame) -> DataFrame:
 
 def invoice_count(lines: DataFrame) -> DataFrame:
     """Distinct invoice numbers over all clean lines, returns included; NULL is one invoice."""
-    return lines.agg(_distinct_with_null("invoice_no").cast("bigint").alias("n_invoices"))
+    return lines.agg(distinct_with_null("invoice_no").cast("bigint").alias("n_invoices"))
 
 
 def customer_count(lines: DataFrame) -> DataFrame:
@@ -249,7 +249,7 @@ def revenue_by_country(lines: DataFrame) -> DataFrame:
     agg = sales(lines).groupBy("country").agg(
         money_sum("amount").alias("revenue"),
         F.sum("quantity").cast("bigint").alias("units"),
-        _distinct_with_null("invoice_no").cast("bigint").alias("n_invoices"),
+        distinct_with_null("invoice_no").cast("bigint").alias("n_invoices"),
     )
     return order_desc(agg, "revenue", ["country"])
 
@@ -280,7 +280,7 @@ def revenue_share_by_country(lines: DataFrame) -> DataFrame:
 def monthly_invoice_count(lines: DataFrame) -> DataFrame:
     """Invoices with a line in each calendar month; an invoice can count in two months."""
     return lines.groupBy("year_month").agg(
-        _distinct_with_null("invoice_no").cast("bigint").alias("n_invoices")
+        distinct_with_null("invoice_no").cast("bigint").alias("n_invoices")
     )
 
 
@@ -349,7 +349,7 @@ def weekday_sales_profile(lines: DataFrame) -> DataFrame:
         dated.groupBy(weekday.alias("weekday"))
         .agg(
             money_sum("amount").alias("revenue"),
-            _distinct_with_null("invoice_no").cast("bigint").alias("n_invoices"),
+            distinct_with_null("invoice_no").cast("bigint").alias("n_invoices"),
         )
         .orderBy("weekday")
     )
@@ -363,7 +363,7 @@ def customer_first_last_purchase(lines: DataFrame) -> DataFrame:
     return identified_sales(lines).groupBy("customer_id").agg(
         F.min("invoice_ts").alias("first_ts"),
         F.max("invoice_ts").alias("last_ts"),
-        _distinct_with_null("invoice_no").cast("bigint").alias("n_invoices"),
+        distinct_with_null("invoice_no").cast("bigint").alias("n_invoices"),
         money_sum("amount").alias("revenue"),
     )
 
@@ -461,7 +461,7 @@ def returns_by_product(lines: DataFrame) -> DataFrame:
     return returns(lines).groupBy("stock_code").agg(
         (-F.sum("quantity")).cast("bigint").alias("returned_units"),
         money_sum("amount").alias("returned_amount"),
-        _distinct_with_null("invoice_no").cast("bigint").alias("n_return_invoices"),
+        distinct_with_null("invoice_no").cast("bigint").alias("n_return_invoices"),
     )
 
 
