@@ -296,7 +296,7 @@ def monthly_average_ticket(lines: DataFrame) -> DataFrame:
     per_invoice = sales(lines).groupBy("year_month", "invoice_no").agg(exact_sum("amount").alias("total"))
     return per_invoice.groupBy("year_month").agg(
         mean_rounded("total").alias("avg_ticket"),
-        F.count(F.lit(1)).alias("n_invoices"),
+        F.count("total").alias("n_invoices"),
     )
 
 

@@ -5,5 +5,5 @@ SELECT year_month,
   CASE WHEN n = 0 THEN NULL
        WHEN s >= 0 THEN ((2 * s + n) // (2 * n)) / 100.0
        ELSE -((2 * (-s) + n) // (2 * n)) / 100.0 END::DOUBLE AS avg_ticket,
-  n_all::BIGINT AS n_invoices
+  n::BIGINT AS n_invoices
 FROM agg

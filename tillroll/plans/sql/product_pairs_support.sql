@@ -4,4 +4,4 @@ WITH items AS (
 SELECT a.stock_code AS code_a, b.stock_code AS code_b, count(*)::BIGINT AS n_invoices,
   count(*) / (SELECT n FROM nb) AS support
 FROM items a JOIN items b ON a.invoice_no = b.invoice_no AND a.stock_code < b.stock_code
-GROUP BY 1, 2 HAVING count(*) >= 0.005 * (SELECT n FROM nb)
+GROUP BY 1, 2 HAVING count(*) * 1000 >= 5 * (SELECT n FROM nb)
