@@ -67,10 +67,13 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     it first lets the text parsing use every core. Inputs with at least as many splits
     as cores (any large table) are returned unchanged, so this adds no shuffle at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def sales(lines: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from tillroll.functions.money import count_mean_rounded, exact_sum, mean_rounded
 from tillroll.operators.cleaning import clean_lines
 from tillroll.plans import reports
 from tillroll.schema import REQUIRED_COLUMNS, require_columns, require_rows
-from tillroll.storage import stage
+from tillroll.storage import remove_own, stage, stage_at, work_dir
 
 HOME = reports.HOME
 
@@ -229,8 +229,20 @@ def retail_etl_run(
     the summary's ten answer lines.
     """
     require_columns(raw, REQUIRED_COLUMNS)
-    lines = stage(clean_lines(raw), "clean_lines")
-    require_rows(lines)
+    staged_path = work_dir(spark, "clean_lines")
+    try:
+        lines = stage_at(clean_lines(raw), staged_path)
+        require_rows(lines)
+        _write_outputs(spark, lines, out_dir, home, single_file, parallel_jobs)
+    finally:
+        # The staged table was made by this run and is no longer needed.
+        remove_own(spark, staged_path)
+    return _output_counts(spark, out_dir)
+
+
+def _write_outputs(
+    spark: SparkSession, lines: DataFrame, out_dir: str, home: str, single_file: bool, parallel_jobs: int
+) -> None:
     out = out_dir.rstrip("/")
     # The reports are independent Spark jobs over the staged table; submitting them from
     # a few threads lets the scheduler overlap small jobs instead of running them back to back.
@@ -242,6 +254,11 @@ def retail_etl_run(
         writes.append(pool.submit(write_summary, answer_summary(lines, home), f"{out}/summary"))
         for w in writes:
             w.result()
+
+
+def _output_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rows written per output folder (headers excluded) and the summary's answer lines."""
+    out = out_dir.rstrip("/")
     # One read of every written folder counts the data records of each (headers are
     # skipped per file); a folder with no record still gets its row through the join.
     written = sinks.read_csv_text(spark, [f"{out}/{name}" for name in REPORT_OUTPUTS]).select(

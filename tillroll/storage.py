@@ -44,6 +44,18 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     costs a re-read, not a recomputation. (A reliable ``checkpoint`` of an uncached
     DataFrame would compute it twice.)
     """
-    path = work_dir(df.sparkSession, name)
+    return stage_at(df, work_dir(df.sparkSession, name))
+
+
+def stage_at(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once as Parquet at ``path`` and return it read back."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library made earlier in the same run (never an input path)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(jpath, True)
