@@ -60,22 +60,6 @@ def clean_lines(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return out
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Round-robin an input whose scan yields fewer splits than the session has cores.
-
-    A small table stored as a few large row groups is read by a few tasks; spreading
-    it first lets the text parsing use every core. Inputs with at least as many splits
-    as cores (any large table) are returned unchanged, so this adds no shuffle at scale.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the input as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def sales(lines: DataFrame) -> DataFrame:
     """Lines with a positive quantity; a NULL quantity is no sale."""
     return lines.where(F.col("quantity") > 0)

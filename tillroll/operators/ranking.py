@@ -52,8 +52,3 @@ def top_n_per_group(
     """
     ranked = df.withColumn("rank", rank_column(group, measure, keys))
     return ranked.where(F.col("rank") <= F.lit(n))
-
-
-def first_row(df: DataFrame) -> DataFrame:
-    """The first row of an ordered result, or no row when it is empty."""
-    return df.limit(1)
