@@ -76,3 +76,33 @@ def test_forecast_rows_per_country(spark, tables):
     countries = reports.sales(lines).where("invoice_ts is not null").select("country").distinct().count()
     assert fc.count() == 3 * countries
     assert fc.where("revenue_forecast < 0").count() == 0
+
+
+def test_forecast_matches_least_squares(spark, tables):
+    import numpy as np
+
+    lines = jobs.clean_invoice_lines(spark, tables)
+    fc = analytics.monthly_revenue_forecast(lines, horizon=2)
+    country = "France"
+    monthly = {
+        r.year_month: float(r.revenue)
+        for r in reports.revenue_by_country_month(lines).where(f"country = '{country}' and year_month is not null").collect()
+    }
+    all_months = sorted(r.year_month for r in reports.sales(lines).select("year_month").distinct().collect() if r.year_month)
+    def idx(m):
+        return int(m[:4]) * 12 + int(m[5:7]) - 1
+    first, last = idx(min(monthly)), idx(all_months[-1])
+    xs = np.arange(first, last + 1, dtype=float)
+    ys = np.array([monthly.get(f"{x // 12:04d}-{x % 12 + 1:02d}", 0.0) for x in xs.astype(int)])
+    slope, intercept = np.polyfit(xs, ys, 1)
+    got = {r.months_ahead: r.revenue_forecast for r in fc.where(f"country = '{country}'").collect()}
+    for h in (1, 2):
+        assert got[h] == pytest.approx(max(0.0, round(intercept + slope * (last + h), 2)), rel=1e-6, abs=0.02)
+
+
+def test_preview_rows_come_from_clean_lines(spark, tables):
+    lines = jobs.clean_invoice_lines(spark, tables)
+    preview = jobs.preview_clean_lines(spark, tables).collect()
+    assert len(preview) == 5
+    clean = {tuple(r) for r in lines.collect()}
+    assert all(tuple(r) in clean for r in preview)

@@ -118,3 +118,27 @@ def test_spark_csv_reader_keeps_quotes_and_spaces(spark, tmp_path):
     path.write_bytes(csv_bytes(REQ, [["1", " P1", '7" tray, red', "2.7", "12/1/2023 8:26", "x", "42", "UK"]]))
     rows = landing.read_csv(spark, str(path)).collect()
     assert tuple(rows[0]) == ("1", " P1", '7" tray, red', "2.7", "12/1/2023 8:26", "x", "42", "UK")
+
+
+def test_landing_batch_run_statuses(spark, tmp_path):
+    # Made-up exports: a good folder, a folder whose file lacks a column, and a folder
+    # whose every price is unreadable.
+    good = csv_bytes(REQ, [["1", "P", "D", "2", "12/1/2023 8:26", "1.50", "1", "UK"],
+                           [None, "P", "D", "1", "12/1/2023 8:26", "2.00", None, "UK"]])
+    missing = csv_bytes([c for c in REQ if c != "UnitPrice"], [["1"] * 7])
+    no_rows = csv_bytes(REQ, [["9", "P", "D", "1", "12/1/2023 8:26", "x", "1", "UK"]])
+    files = csv_files(
+        spark,
+        [("l/a/export.csv", "UTF-8", good), ("l/b/export.csv", "UTF-8", missing), ("l/c/export.csv", "UTF-8", no_rows)],
+    )
+    empty_books = workbooks(spark, [])
+    from tillroll.plans import pipeline
+
+    out = pipeline.landing_batch_run(spark, files, empty_books, str(tmp_path / "runs"))
+    got = {r.batch: (r.status, r.n_clean_rows, r.n_invoices, r.revenue) for r in out.collect()}
+    assert got == {
+        "l/a": ("ok", 2, 2, 5.0),
+        "l/b": ("missing columns", None, None, None),
+        "l/c": ("no rows", None, None, None),
+    }
+    assert (tmp_path / "runs" / "results").exists()
