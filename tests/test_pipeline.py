@@ -73,3 +73,15 @@ def test_csv_sink_keeps_spaces_quotes_and_plain_decimals(spark, tmp_path):
     # Writing again replaces the earlier content.
     pipeline.publish_report_csv(spark, report.limit(1), str(tmp_path / "p"), single_file=True)
     assert sinks.read_csv_text(spark, str(tmp_path / "p")).count() == 1
+
+
+def test_command_line_runs_the_job_on_a_folder(spark, tmp_path, capsys):
+    from filebuild import csv_bytes
+    from tillroll.__main__ import main
+
+    folder = tmp_path / "landing" / "b1"
+    folder.mkdir(parents=True)
+    (folder / "export.csv").write_bytes(csv_bytes(HEADER, [list(r) for r in ROWS]))
+    main([str(tmp_path / "landing"), str(tmp_path / "out")])
+    printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert printed["summary"] == "10" and printed["customers_by_spend"] == "2"

@@ -23,8 +23,9 @@ from tillroll.schema import CLEAN_COLUMNS, REQUIRED_COLUMNS, require_columns
 
 def typed_columns(raw: DataFrame) -> list[Column]:
     """The eleven clean columns as expressions over the raw text columns."""
-    quantity = parse_quantity("Quantity")
-    price = parse_price("UnitPrice")
+    # Text is parsed as text; a reader that inferred numbers still yields the same values.
+    quantity = parse_quantity(F.col("Quantity").cast("string"))
+    price = parse_price(F.col("UnitPrice").cast("string"))
     ts = parse_invoice_ts(F.col("InvoiceDate"))
     if dict(raw.dtypes).get("InvoiceDate", "string").startswith("timestamp"):
         ts = F.col("InvoiceDate").cast("timestamp_ntz")

@@ -279,6 +279,21 @@ def _output_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return result.select("output", F.col("n_rows").cast("bigint"))
 
 
+def run_pipeline(
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    encoding: str = "UTF-8",
+    home: str = HOME,
+    single_file: bool = False,
+) -> DataFrame:
+    """Read invoice line exports under ``source`` (workbooks preferred per folder, else
+    CSV in ``encoding``), then run :func:`retail_etl_run` into ``out_dir``."""
+    from tillroll.sources.landing import read_lines
+
+    return retail_etl_run(spark, read_lines(spark, source, encoding), out_dir, home, single_file)
+
+
 def publish_report_csv(
     spark: SparkSession, report: DataFrame, path: str, single_file: bool = True
 ) -> DataFrame:
