@@ -9,7 +9,7 @@ task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import (
@@ -265,15 +265,14 @@ def revenue_by_country_month(lines: DataFrame) -> DataFrame:
 def revenue_share_by_country(lines: DataFrame) -> DataFrame:
     """Each country's share of total sales revenue, in percent.
 
-    The total is taken over the per-country aggregate, which holds one row per country
-    name, so the unpartitioned window below sees only that small table.
+    The total is a one-row aggregate of the per-country table, broadcast to its rows.
     """
     per_country = sales(lines).groupBy("country").agg(exact_sum("amount").alias("rev"))
-    total = F.sum("rev").over(Window.partitionBy())
-    return per_country.select(
+    total = per_country.agg(F.sum("rev").alias("total"))
+    return per_country.join(F.broadcast(total)).select(
         "country",
         F.col("rev").cast("double").alias("revenue"),
-        F.when(total != 0, percent_half_up(F.col("rev"), total, scale=2)).alias("share_pct"),
+        F.when(F.col("total") != 0, percent_half_up(F.col("rev"), F.col("total"), scale=2)).alias("share_pct"),
     )
 
 
