@@ -303,13 +303,17 @@ def ingest_preferred_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- whole job and outputs
 
 
+def _balanced_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.clean_lines(cleaning.balance_small_input(raw_lines(spark, tables_dir)))
+
+
 def answer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pipeline.answer_summary(_lines(spark, tables_dir), HOME)
+    return pipeline.answer_summary(_balanced_lines(spark, tables_dir), HOME)
 
 
 def answer_summary_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the text summary to a fresh folder and returns its lines."""
-    summary = pipeline.answer_summary(_lines(spark, tables_dir), HOME)
+    summary = pipeline.answer_summary(_balanced_lines(spark, tables_dir), HOME)
     return pipeline.write_summary(summary, work_dir(spark, "answer_summary_text"))
 
 

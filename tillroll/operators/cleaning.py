@@ -61,6 +61,23 @@ def clean_lines(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return out
 
 
+def balance_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin an input that the scan reads with fewer tasks than the session has cores.
+
+    Meant for jobs that do heavy per-line work once and reuse the result (the whole job,
+    the answer summary): a small table stored as a few large row groups would otherwise
+    be parsed by one or two tasks. An input with at least as many splits as cores, which
+    is any large table, is returned unchanged, so this never adds a shuffle at scale.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
+
+
 def sales(lines: DataFrame) -> DataFrame:
     """Lines with a positive quantity; a NULL quantity is no sale."""
     return lines.where(F.col("quantity") > 0)

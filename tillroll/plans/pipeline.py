@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll import sinks
 from tillroll.functions.money import count_mean_rounded, exact_sum, mean_rounded, percent_half_even
-from tillroll.operators.cleaning import clean_lines
+from tillroll.operators.cleaning import balance_small_input, clean_lines
 from tillroll.plans import reports
 from tillroll.schema import REQUIRED_COLUMNS, require_columns, require_rows
 from tillroll.storage import remove_own, stage, stage_at, work_dir
@@ -231,7 +231,7 @@ def retail_etl_run(
     require_columns(raw, REQUIRED_COLUMNS)
     staged_path = work_dir(spark, "clean_lines")
     try:
-        lines = stage_at(clean_lines(raw), staged_path)
+        lines = stage_at(clean_lines(balance_small_input(raw)), staged_path)
         require_rows(lines)
         _write_outputs(spark, lines, out_dir, home, single_file, parallel_jobs)
     finally:
