@@ -71,3 +71,27 @@ def test_reload_replaces_rows_of_a_file(spark, tmp_path):
     assert table.count() == len(RAW)
     assert table.columns[-1] == "source_file"
     assert table.where("source_file = 'f1'").count() == 2
+
+
+def test_merge_stopped_after_staging_is_finished_by_the_next(spark, tmp_path, monkeypatch):
+    raw, manifest = frames(spark)
+    path = str(tmp_path / "m")
+    table = incremental.monthly_revenue_table(spark, path)
+    early = incremental.files_arrived(manifest, before="2024-07-01 00:00:00")
+    table.merge(clean_lines(incremental.lines_of_files(raw, early), keep=("source_file",)))
+    later = clean_lines(incremental.lines_of_files(raw, early, keep=False), keep=("source_file",))
+
+    def stop(self, pending):
+        raise RuntimeError("stopped")  # made up for the test: the job dies after the ready marker
+
+    with monkeypatch.context() as m:
+        m.setattr(incremental.KeyedTable, "_apply", stop)
+        try:
+            table.merge(later)
+        except RuntimeError:
+            pass
+    # A new run (a fresh handle on the same table) first finishes the staged merge.
+    again = incremental.monthly_revenue_table(spark, path)
+    again.merge(later)
+    expected = reports.months_by_revenue(clean_lines(raw))
+    assert [tuple(r) for r in incremental.months_from_table(again).collect()] == [tuple(r) for r in expected.collect()]

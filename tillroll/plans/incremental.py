@@ -7,7 +7,8 @@ Two patterns, both built on Spark's file sources and dynamic partition overwrite
   the key. Merging new files aggregates only their lines, reads only the buckets those
   keys fall into, combines old and new values per key, and overwrites just those
   buckets. The names of merged files are kept in a ledger beside the data, so merging
-  the same files again changes nothing.
+  the same files again changes nothing, and each merge is staged and marked ready
+  before it touches the table, so a stopped merge is finished (or discarded) by the next.
 * **Replace by file** (:func:`load_files`): the clean fact table is partitioned by
   ``source_file``; loading a file overwrites that file's partition only, so a reload
   after a stop leaves no duplicates.
@@ -15,6 +16,7 @@ Two patterns, both built on Spark's file sources and dynamic partition overwrite
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +27,6 @@ from tillroll.functions.money import exact_sum
 from tillroll.operators.cleaning import clean_lines, sales
 from tillroll.operators.ranking import order_desc
 from tillroll.schema import CLEAN_SCHEMA
-from tillroll.storage import work_dir
 
 DEFAULT_BUCKETS = 64
 
@@ -80,10 +81,17 @@ class KeyedTable:
         # Spark ignores folders starting with '_' when reading the data folder.
         return f"{self.path}/_merged_files"
 
-    def _exists(self, path: str) -> bool:
+    @property
+    def pending_path(self) -> str:
+        return f"{self.path}/_pending"
+
+    def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
         jpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+    def _exists(self, path: str) -> bool:
+        fs, jpath = self._fs_path(path)
         return fs.exists(jpath)
 
     def _bucket(self) -> Column:
@@ -98,15 +106,54 @@ class KeyedTable:
             return self.spark.read.parquet(self.ledger_path)
         return self.spark.createDataFrame([], "source_file string")
 
+    def _apply(self, pending: str) -> None:
+        """Overwrite the buckets staged in ``pending`` and record its files in the ledger.
+
+        Both steps can be repeated with the same result, which is what makes recovery safe.
+        """
+        staged = self.spark.read.parquet(f"{pending}/data")
+        (
+            staged.repartition("_bucket")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_bucket")
+            .parquet(self.data_path)
+        )
+        # A file recorded twice after a replay is harmless: the ledger is used as a set.
+        self.spark.read.parquet(f"{pending}/files").write.mode("append").parquet(self.ledger_path)
+
+    def recover(self) -> None:
+        """Finish merges that were staged and marked ready but stopped before being recorded.
+
+        A staged merge without its ready marker was interrupted before anything in the
+        table changed, so it is discarded and its files are merged again later.
+        """
+        fs, root = self._fs_path(self.pending_path)
+        if not fs.exists(root):
+            return
+        for status in sorted(fs.listStatus(root), key=lambda st: st.getPath().getName()):
+            pending = status.getPath().toString()
+            ready_fs, ready = self._fs_path(f"{pending}/_READY")
+            if ready_fs.exists(ready):
+                self._apply(pending)
+            fs.delete(status.getPath(), True)
+
     def merge(self, lines: DataFrame) -> None:
-        """Merge clean lines (with ``source_file``) of files not merged before."""
+        """Merge clean lines (with ``source_file``) of files not merged before.
+
+        The merge is staged under ``_pending`` (new buckets and file names), marked ready,
+        applied, and only then removed; a merge that stops after the marker is finished by
+        :meth:`recover`, which every merge runs first. So a stop at any point never counts
+        a file twice or loses it.
+        """
+        self.recover()
+        pending = f"{self.pending_path}/{uuid.uuid4().hex}"
         new_lines = lines.join(self.merged_files(), on="source_file", how="left_anti")
-        # The list of new files is staged, because the ledger it is checked against is
-        # appended to at the end.
-        files_path = work_dir(self.spark, "merge_files")
-        new_lines.select("source_file").distinct().write.mode("overwrite").parquet(files_path)
-        new_files = self.spark.read.parquet(files_path)
+        new_lines.select("source_file").distinct().write.mode("overwrite").parquet(f"{pending}/files")
+        new_files = self.spark.read.parquet(f"{pending}/files")
+        fs, pending_path = self._fs_path(pending)
         if new_files.isEmpty():
+            fs.delete(pending_path, True)
             return
         new_lines = lines.join(new_files, on="source_file", how="left_semi")
         delta = self.aggregate(new_lines).withColumn("_bucket", self._bucket())
@@ -126,19 +173,12 @@ class KeyedTable:
             )
         else:
             merged = delta
-        # Stage the merged buckets before overwriting them, since they were read from
-        # the same folder.
-        staged_path = work_dir(self.spark, "merge_stage")
-        merged.write.mode("overwrite").parquet(staged_path)
-        staged = self.spark.read.parquet(staged_path)
-        (
-            staged.repartition("_bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_bucket")
-            .parquet(self.data_path)
-        )
-        new_files.write.mode("append").parquet(self.ledger_path)
+        # Staged first: the touched buckets are read from the folder they will replace.
+        merged.write.mode("overwrite").parquet(f"{pending}/data")
+        ready_fs, ready = self._fs_path(f"{pending}/_READY")
+        ready_fs.create(ready, True).close()
+        self._apply(pending)
+        fs.delete(pending_path, True)
 
 
 def _sum_values(old: Column, new: Column, name: str) -> Column:
