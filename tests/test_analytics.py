@@ -106,3 +106,19 @@ def test_preview_rows_come_from_clean_lines(spark, tables):
     assert len(preview) == 5
     clean = {tuple(r) for r in lines.collect()}
     assert all(tuple(r) in clean for r in preview)
+
+
+def test_no_sales_gives_empty_analytics(spark):
+    from tillroll import clean_lines
+
+    cols = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]
+    # Made up for the test: every line is a return, so there is no sale.
+    raw = spark.createDataFrame([("R1", "P1", "Mug", "-1", "12/1/2023 8:26", "2.50", "1", "UK")],
+                                ", ".join(f"{c} string" for c in cols))
+    lines = clean_lines(raw)
+    assert analytics.invoice_value_quantiles(lines).collect() == []
+    assert analytics.approx_invoice_value_quantiles(lines).collect() == []
+    assert analytics.customer_rank_within_country(lines).collect() == []
+    assert analytics.product_pairs_support(lines).collect() == []
+    assert analytics.customer_rfm(lines).collect() == []
+    assert reports.customer_cohort_retention(lines).collect() == []
