@@ -32,13 +32,15 @@ def plain_decimals(df: DataFrame, scale: int = 2) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, scale: int | None = 2) -> None:
     """Write ``df`` as a CSV folder with a header row, replacing any earlier content.
 
     Tasks write their part files in parallel; ``single_file`` gathers the rows into one
     task first (keeping a sorted result's order) for consumers that want one file.
+    Double columns are written as plain decimals with ``scale`` places (the reports'
+    money, means and percentages have two); ``None`` leaves them as Spark writes doubles.
     """
-    out = plain_decimals(df)
+    out = df if scale is None else plain_decimals(df, scale)
     if single_file:
         out = out.coalesce(1)
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
