@@ -33,10 +33,20 @@ def reference_sql(name: str) -> str:
 
 
 def compose(body: str) -> str:
-    """A complete DuckDB statement from a report body over ``clean_lines`` and ``sales``."""
+    """A complete DuckDB statement from a report body over ``clean_lines`` and ``sales``.
+
+    A body whose first line is ``-- uses: other`` may also read report ``other`` as a
+    table of that name.
+    """
     clean = _read("clean_invoice_lines")
     body = body.strip()
     ctes = f"clean_lines AS (\n{clean}\n),\nsales AS (SELECT * FROM clean_lines WHERE quantity > 0)"
+    first, _, rest = body.partition("\n")
+    if first.startswith("-- uses:"):
+        for other in first[len("-- uses:"):].split(","):
+            other = other.strip()
+            ctes += f",\n{other} AS (\n{_read(other)}\n)"
+        body = rest.strip()
     if body[:4].upper() == "WITH":
         return f"WITH {ctes},\n{body[4:].lstrip()}"
     return f"WITH {ctes}\n{body}"
