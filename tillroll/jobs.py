@@ -2,8 +2,12 @@
 
 Each function takes a ``SparkSession`` and the folder that holds the tables
 (``invoice_lines_raw``, ``invoice_files``, ``landing_csv_files``, ``landing_workbooks``,
-one Parquet dataset each) and returns the lazy result ``DataFrame`` of one report.
-The reports themselves live in :mod:`tillroll.plans`; these wrappers only read and clean.
+one Parquet dataset each) and returns the result ``DataFrame`` of one report, named
+after it. The reports themselves are documented in :mod:`tillroll.plans` (and
+:mod:`tillroll.sources.landing` for the landing files); most wrappers here only read and
+clean. The jobs that write (the whole job, the summary text, the published CSV, the
+landing batch run, the stored upsert tables) write into a fresh folder under the
+session's checkpoint folder and return what they wrote, read back.
 """
 
 from __future__ import annotations
