@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import parse_invoice_ts, parse_price
+from tillroll.operators.joins import join_checked
 from tillroll.plans.quality import RAW_COLUMNS
 
 def base_file_name(file_name) -> F.Column:
@@ -38,10 +39,11 @@ def deduplicated_deliveries(raw: DataFrame, manifest: DataFrame) -> DataFrame:
     """Raw lines without the repeat deliveries of a file; the first delivery is kept.
 
     Rows of files missing from the manifest are kept. The superseded files form a short
-    list, so the anti join is planned as a broadcast once Spark has measured it.
+    list; it is broadcast after its size is checked, so the raw lines are never shuffled
+    by file (one file may hold much of the data).
     """
     dropped = superseded_files(manifest)
-    return raw.join(dropped, on="source_file", how="left_anti").select(*RAW_COLUMNS)
+    return join_checked(raw, dropped, on="source_file", how="left_anti").select(*RAW_COLUMNS)
 
 
 def _line_facts(raw: DataFrame) -> DataFrame:
