@@ -61,7 +61,7 @@ def late_lines_by_file(raw: DataFrame, manifest: DataFrame) -> DataFrame:
     periods = manifest.select(F.col("file_name").alias("source_file"), "period_start", "period_end")
     n = F.col("n")
     per_file = (
-        per_ts.join(periods, on="source_file", how="inner")
+        join_checked(per_ts, periods, on="source_file", how="inner")
         .groupBy("source_file")
         .agg(
             F.sum(n).alias("n_lines"),
