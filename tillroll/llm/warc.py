@@ -25,8 +25,8 @@ from tillroll.storage import stage
 
 END = "\r\n\r\n"
 VERSION = "WARC/1.1"
-#: What separates two records: the end of one and the first line of the next.
-BETWEEN = f"{END}{VERSION}\r\n"
+#: The first line of each record, at which files are split.
+OPENING = f"{VERSION}\r\n"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 
 PARSED = (
@@ -44,15 +44,15 @@ def digest(payload: bytes) -> str:
 def chunked(payload: bytes, size: int = 1 << 16) -> bytes:
     """``payload`` in chunked transfer framing.
 
-    Chunks end early inside text that looks like the border of two records, so that no record
-    holds such a border.
+    Chunks end early inside text that looks like the first line of a record, so that no block
+    holds such a line.
     """
-    border, parts, at = BETWEEN.encode(), [], 0
+    opening, parts, at = OPENING.encode(), [], 0
     while at < len(payload):
         stop = min(at + size, len(payload))
-        found = payload.find(border, at, stop + len(border))
+        found = payload.find(opening, at, stop + len(opening))
         if found >= 0:
-            stop = min(stop, found + 6) if found + 6 > at else stop
+            stop = min(stop, found + 2)
         parts.append(b"%x\r\n%b\r\n" % (stop - at, payload[at:stop]))
         at = stop
     return b"".join([*parts, b"0\r\n\r\n"])
@@ -73,16 +73,6 @@ def unchunked(body: bytes) -> bytes:
         at += 2
 
 
-def _segments(block: bytes, size: int) -> Iterator[bytes]:
-    at = 0
-    while at < len(block) or not at:
-        stop = at + size
-        while block[stop : stop + 12].lstrip(b"\r\n").startswith(VERSION.encode()):
-            stop += 5
-        yield block[at:stop]
-        at = stop
-
-
 def _record(fields: dict, block: bytes) -> bytes:
     lines = [VERSION, *(f"{k}: {v}" for k, v in fields.items() if v is not None), f"Content-Length: {len(block)}"]
     return "\r\n".join(lines).encode() + END.encode() + block
@@ -110,7 +100,7 @@ def page_records(page: dict, date: str, segment_bytes: int) -> Iterator[bytes]:
         yield _record(fields, HTTP_HEAD)
         return
     block = HTTP_HEAD + chunked(payload)
-    parts = list(_segments(block, segment_bytes))
+    parts = [block[i : i + segment_bytes] for i in range(0, len(block), segment_bytes)]
     if len(parts) > 1:
         fields["WARC-Segment-Number"] = 1
     yield _record(fields, parts[0])
@@ -179,20 +169,13 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     ship_package_code()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        opening, ending = f"{VERSION}\r\n".encode(), END.encode()
         for batch in batches:
-            rows = []
-            for record in batch.column(0).to_pylist():
-                if record.startswith(opening):  # the first of a file
-                    record = record[len(opening) :]
-                try:
-                    rows.append(parse_record(record))
-                except ValueError:  # the last of a file keeps its end
-                    rows.append(parse_record(record.removesuffix(ending)))
+            records = (r for r in batch.column(0).to_pylist() if r)  # nothing precedes a file's first record
+            rows = [parse_record(r.removesuffix(END.encode())) for r in records]
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     schema = to_arrow_schema(StructType.fromDDL(PARSED))
-    lines = spark.read.option("lineSep", BETWEEN).text(path)
+    lines = spark.read.option("lineSep", OPENING).text(path)
     return lines.select(F.col("value").cast("binary")).mapInArrow(run, PARSED)
 
 
