@@ -47,7 +47,7 @@ def chunked(payload: bytes, size: int = 1 << 16) -> bytes:
     Chunks end early inside text that looks like the first line of a record, so that no block
     holds such a line.
     """
-    opening, parts, at = OPENING.encode(), [], 0
+    opening, parts, at = VERSION.encode(), [], 0
     while at < len(payload):
         stop = min(at + size, len(payload))
         found = payload.find(opening, at, stop + len(opening))
@@ -82,13 +82,13 @@ def page_records(page: dict, date: str, segment_bytes: int) -> Iterator[bytes]:
     """The records of one page, without the empty lines that end each."""
     payload, first = (page["html"] or "").encode(), page["first_id"]
     revisit = first is not None and first != page["page_id"]
-    url = (page["url"] or "").replace("\r", "").replace("\n", "")
+    url = " ".join((page["url"] or "").split())
     record_id = f"<urn:uuid:{uuid.uuid4()}>"
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
         "WARC-Record-ID": record_id,
         "WARC-Date": date,
-        "WARC-Target-URI": url or None,
+        "WARC-Target-URI": f"{url} " if url else None,  # a URL may end like a first line
         "WARC-Payload-Digest": f"sha1:{digest(payload)}",
         "Payload-Length": len(payload),
         "Page-ID": page["page_id"],
@@ -156,7 +156,7 @@ def parse_record(record: bytes) -> dict:
         "total": number("WARC-Segment-Total-Length"),
         "record_type": fields["WARC-Type"],
         "page_id": number("Page-ID"),
-        "url": fields.get("WARC-Target-URI"),
+        "url": fields.get("WARC-Target-URI", "").strip() or None,
         "refers_to": number("Refers-To-Page-ID"),
         "declared_bytes": number("Payload-Length"),
         "declared_digest": fields.get("WARC-Payload-Digest", "").removeprefix("sha1:"),
