@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import packing, shards, token_counts, token_files, warc
-from tillroll.storage import work_dir
+from tillroll.llm import decontaminate, packing, quality, shards, token_counts, token_files, toxicity, warc
+from tillroll.storage import stage, work_dir
 
 
 def _tokenizer(name: str) -> str:
@@ -54,3 +54,36 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count the tokens of every document and mark those of over 4,096."""
     return token_counts.count_tokens(_table(spark, tables_dir, "documents"), _tokenizer("piece_bpe_32k.model"), 4096)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts of every document, and whether the quality rules keep it."""
+    documents = _table(spark, tables_dir, "documents")
+    counted = quality.count_words(documents.select("doc_id", "lang", "source", "text"), "counts").drop("text")
+    judged = quality.judge(stage(counted, "quality-counts"), "counts", "kept")
+    shown = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *(f"counts.{c}" for c in shown), quality.base_failed("counts").alias("base_failed"), "kept")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The benchmark items that documents hold, with their similarity."""
+    found = decontaminate.find_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "item_id", "similarity")
+
+
+def _held_out() -> Column:
+    """Whether a document is kept from training, to measure a model on it."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
+
+
+def training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled documents that a model may learn from."""
+    labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic").where(~_held_out())
+    return _table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document for toxicity with a model learned from the labelled ones."""
+    model = toxicity.fit(training_labels(spark, tables_dir))
+    scored = toxicity.score_documents(_table(spark, tables_dir, "documents"), model)
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted", "spans")

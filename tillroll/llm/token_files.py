@@ -120,7 +120,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     Spark's text writer stores the parts, so any file system that Spark knows will do and a
     retried task leaves no half file. A null text counts as empty, null ids come first, and
-    rows with one id are ordered by text. Other columns are ignored.
+    rows with one id are ordered by a hash of the text. Other columns are ignored.
     """
     ship_package_code()
 
@@ -139,7 +139,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         if started:
             yield pa.RecordBatch.from_arrays([pa.array(list(parts.close()), pa.binary())], ["value"])
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    order = ["doc_id", F.xxhash64("text")]  # Spark samples these on its driver, so no whole texts
+    ordered = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
     ordered.mapInArrow(run, "value binary").select(F.col("value").cast("string")).write.text(path)
 
 
