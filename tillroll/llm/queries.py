@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontaminate, packing, quality, shards, token_counts, token_files, toxicity, warc
+from tillroll.llm import decontaminate, near_join, packing, quality, shards, token_counts, token_files, toxicity, warc
 from tillroll.storage import stage, work_dir
 
 
@@ -76,14 +76,14 @@ def _held_out() -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
 
 
-def training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The labelled documents that a model may learn from."""
-    labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic").where(~_held_out())
-    return _table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
-
-
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document for toxicity with a model learned from the labelled ones."""
-    model = toxicity.fit(training_labels(spark, tables_dir))
-    scored = toxicity.score_documents(_table(spark, tables_dir, "documents"), model)
+    documents = _table(spark, tables_dir, "documents")
+    model = toxicity.fit(documents, _table(spark, tables_dir, "labels").where(~_held_out()))
+    scored = toxicity.score_documents(documents, model)
     return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted", "spans")
+
+
+def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents that have 85 % of their four-word shingles in common."""
+    return near_join.link_documents(_table(spark, tables_dir, "documents"), width=4, percent=85)

@@ -13,7 +13,6 @@ whole text give the document's score; words over one half are its offending span
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -115,45 +114,48 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(seen @ self.document, -30, 30)))
 
 
-def label_tokens(texts: list[str], toxic: list[bool], least: int = 8, ratio: float = 20.0) -> tuple[set[str], set[str]]:
-    """Features that mark toxic words, and all features worth a weight, from labelled documents."""
-    before: tuple = (defaultdict(set), defaultdict(set))
-    features: dict[str, list[str]] = {}
-    for text, label in zip(texts, toxic, strict=True):
-        previous, kinds = "", before[bool(label)]
-        for word in text.split():
-            if word not in features:
-                features[word] = word_features(word)
-            for f in features[word]:
-                if len(kinds[f]) < 1000:
-                    kinds[f].add(previous)
-            previous = word
-    clean, bad = before
-    share = max(1, sum(map(bool, toxic))) / max(1, len(toxic) - sum(map(bool, toxic)))
-    odds = {f: (len(s) + 0.5) / (len(clean.get(f, ())) * share + 0.5) for f, s in bad.items() if len(s) >= least}
-    return {f for f, o in odds.items() if o >= ratio}, set(odds)
-
-
-def train(texts: list[str], toxic: list[bool], steps: int = 120) -> ToxicityModel:
+def _neighbours(tokens: np.ndarray, previous: np.ndarray, of_word: np.ndarray, of_feature: np.ndarray, size: int) -> np.ndarray:
+    """For each feature, before how many different words the words with it stand.
+
+    ``of_word`` (ascending) and ``of_feature`` list the features of each word.
+    """
+    word, before = np.divmod(np.unique(tokens * (1 << 32) + previous), 1 << 32)
+    first, last = np.searchsorted(of_word, word), np.searchsorted(of_word, word, side="right")
+    count = last - first
+    within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    feature = of_feature[np.repeat(first, count) + within]
+    return np.bincount(np.unique(feature * (1 << 32) + np.repeat(before, count)) >> 32, minlength=size)
+
+
+def train(texts: list[str], toxic: list[bool], steps: int = 120, least: int = 6, ratio: float = 20.0) -> ToxicityModel:
     """Fit the field to words labelled from ``toxic`` documents, and the score to the documents.
 
-    Without both toxic and clean documents every score is the share of toxic ones.
+    A word is labelled toxic if one of its features follows at least ``least`` different words
+    in toxic documents, and ``ratio`` times as many as in clean ones. Without both toxic and
+    clean documents every score is the share of toxic ones.
     """
     rate = float(np.mean(toxic)) if len(toxic) else 0.0
     if rate in (0.0, 1.0):
         odds = np.log((rate + 1e-6) / (1 - rate + 1e-6))
         return ToxicityModel({}, -10.0, np.zeros((2, 2)), np.array([odds, 0.0, 0.0]))
-    marks, known = label_tokens(texts, toxic)
-    number = {f: i for i, f in enumerate(sorted(known))}
-    split = [t.split() for t in texts]
-    words = {w: i for i, w in enumerate(sorted(set().union(*split)))}
-    pairs = [(i, number[f]) for w, i in words.items() for f in word_features(w) if f in number]
+    words: dict[str, int] = {}
+    coded = [np.array([words.setdefault(w, len(words)) for w in t.split()], np.int64) for t in texts]
+    lengths, tokens = np.array([len(c) for c in coded], np.int64), np.concatenate(coded)
+    previous = np.concatenate([np.append(len(words), c[:-1]) for c in coded if len(c)])
+    number: dict[str, int] = {}
+    pairs = [(i, number.setdefault(f, len(number))) for w, i in words.items() for f in word_features(w)]
     of_word, of_feature = np.array(pairs, np.int64).reshape(-1, 2).T
-    marked = np.array([any(f in marks for f in word_features(w)) for w in words])
-    lengths = np.array([len(w) for w in split], np.int64)
-    tokens = np.fromiter((words[w] for ws in split for w in ws), np.int64)
-    label = marked[tokens] & np.repeat(np.array(toxic, bool), lengths)
-    truth, row, column = in_runs(label.astype(float), lengths, 0.0)
+    del pairs, coded
+    bad = np.repeat(np.array(toxic, bool), lengths)
+    clean_count, bad_count = (_neighbours(tokens[m], previous[m], of_word, of_feature, len(number)) for m in (~bad, bad))
+    odds = (bad_count + 0.5) / (clean_count * rate / (1 - rate) + 0.5)
+    marks, known = (bad_count >= least) & (odds >= ratio), bad_count >= least
+    marked = np.bincount(of_word, marks[of_feature], minlength=len(words)) > 0
+    names = [f for f, i in number.items() if known[i]]
+    of_word, of_feature = of_word[known[of_feature]], (np.cumsum(known) - 1)[of_feature[known[of_feature]]]
+    number = {f: i for i, f in enumerate(names)}
+
+    truth, row, column = in_runs((marked[tokens] & bad).astype(float), lengths, 0.0)
     useful = truth.any(axis=1) | (np.arange(len(truth)) % 10 == 0)
     inside = useful[row]
     place, tokens = (np.cumsum(useful)[row[inside]] - 1, column[inside]), tokens[inside]
@@ -188,15 +190,18 @@ def train(texts: list[str], toxic: list[bool], steps: int = 120) -> ToxicityMode
     return model
 
 
-def fit(labelled: DataFrame, sample: int = 6000) -> ToxicityModel:
-    """Train on ``labelled`` (``text``, ``toxic`` 0 or 1): at most ``sample`` rows, half of each label.
+def fit(docs: DataFrame, labels: DataFrame, sample: int = 3000) -> ToxicityModel:
+    """Train on the ``text`` of labelled ``docs``: at most ``sample`` labels, half of each kind.
 
-    The rows are chosen by a hash of their text, so the same table gives the same model. Rows
-    with a null text or label are left out.
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). They are chosen by a hash of the id, so the
+    same tables give the same model. Rows with a null text, id or label are left out.
     """
-    rows = labelled.where("text is not null and toxic in (0, 1)").select("text", "toxic")
-    half = [rows.where(F.col("toxic") == k).orderBy(F.xxhash64("text"), "text").limit(sample // 2) for k in (0, 1)]
-    found = half[0].unionAll(half[1]).collect()
+    known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic").distinct()
+    half = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample // 2) for k in (0, 1)]
+    chosen = F.broadcast(half[0].unionAll(half[1]))  # at most ``sample`` rows
+    rows = docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id").dropDuplicates(["doc_id"])
+    found = rows.select("doc_id", "text", "toxic").collect()
+    found.sort(key=lambda r: r.doc_id)
     return train([r.text for r in found], [bool(r.toxic) for r in found])
 
 
