@@ -111,14 +111,16 @@ def _sets(docs: DataFrame, width: int, percent: int, kind: str) -> DataFrame:
 def components(edges: DataFrame) -> DataFrame:
     """``id`` and ``group`` of every end of ``edges`` (``a``, ``b``); ends that are connected share a group.
 
-    In each round every node merges into the neighbour that a fresh hash puts first. That
-    removes a good part of all nodes, whatever the shape of the groups.
+    In each round every node merges into a neighbour or stays. The first round takes the
+    lowest id, which settles stars around it; later ones go by a fresh hash, which removes a
+    good part of all nodes, whatever the shape of the groups.
     """
     merges: list[DataFrame] = []
     edges = stage(edges.where("a != b").distinct(), "links")
     while not edges.isEmpty():
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        rank = lambda c: F.struct(F.xxhash64(c, F.lit(len(merges))).alias("hash"), F.col(c).alias("to"))
+        order = F.xxhash64 if merges else lambda c, _: F.col(c)
+        rank = lambda c: F.struct(order(c, F.lit(len(merges))).alias("order"), F.col(c).alias("to"))
         best = both.groupBy(F.col("a").alias("id")).agg(F.min(F.least(rank("a"), rank("b"))).alias("first"))
         merges.append(stage(best.select("id", F.col("first.to").alias("group")), "merges"))
         for end in ("a", "b"):
@@ -165,12 +167,17 @@ class _Join:
         near = near.withColumn("both", F.size(F.array_intersect("a_keys", "b_keys")))
         most = F.least(*(F.col(f"{e}_size") - F.size(f"{e}_keys") + F.col("both") for e in ("a", "b")))
         near = stage(near.where(self._enough(most)).select("a", "b"), "near-pairs")
+        if self.groups is None:
+            self.groups = near.select(F.col("a").alias("id"), F.col("b").alias("group")).limit(0)
+        if near.isEmpty():
+            return
         wanted = stage(near.select(F.col("a").alias("id")).unionAll(near.select("b")).distinct(), "near-texts")
         whole = stage(_sets(self.texts.join(wanted, "id").select("id", "text"), self.width, self.percent, "all"), "whole-sets")
         same = self._with_keys(near, whole).where(self._enough(F.size(F.array_intersect("a_keys", "b_keys"))))
-        found = same.select("a", "b")
-        self.links = stage(found if self.links is None else self.links.unionAll(found), "all-links")
-        self.groups = components(self.links)
+        found = stage(same.select("a", "b"), "found-links")
+        if not found.isEmpty():
+            self.links = found if self.links is None else self.links.unionAll(found)
+            self.groups = components(self.links)
 
     def grouped(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the ``group`` of their ``id``, itself if it has no link."""
