@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from tillroll.plans.analytics import monthly_revenue_forecast
 from tillroll import jobs
 from tillroll.plans import analytics, reports
 
@@ -122,3 +123,12 @@ def test_no_sales_gives_empty_analytics(spark):
     assert analytics.product_pairs_support(lines).collect() == []
     assert analytics.customer_rfm(lines).collect() == []
     assert reports.customer_cohort_retention(lines).collect() == []
+
+
+def test_forecast_counts_sales_without_a_country(spark):
+    rows = [(None, "2024-01-05 10:00:00", 1, 10.0), (None, "2024-02-05 10:00:00", 1, 20.0)]
+    lines = spark.createDataFrame(rows, "country string, ts string, quantity int, amount double").selectExpr(
+        "country", "cast(ts as timestamp_ntz) invoice_ts", "quantity", "cast(amount as decimal(18,2)) amount"
+    )
+    found = monthly_revenue_forecast(lines, horizon=1).collect()
+    assert [(r.country, r.year_month, r.revenue_forecast) for r in found] == [(None, "2024-03", 30.0)]

@@ -142,3 +142,10 @@ def test_landing_batch_run_statuses(spark, tmp_path):
         "l/c": ("no rows", None, None, None),
     }
     assert (tmp_path / "runs" / "results").exists()
+
+
+def test_very_long_field_is_kept():
+    from tillroll.sources import csv_text
+
+    long = "x" * 200_000
+    assert list(csv_text.records(f"a,{long}\n")) == [["a", long]]

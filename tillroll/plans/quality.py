@@ -47,7 +47,7 @@ def invoice_date_parsing(raw: DataFrame) -> DataFrame:
 def quantity_parsing(raw: DataFrame) -> DataFrame:
     """Every distinct quantity text and the integer it reads as."""
     counts = _text_counts(raw, "Quantity")
-    return counts.select("Quantity", parse_quantity("Quantity").alias("quantity"), "n_lines")
+    return counts.select("Quantity", parse_quantity("Quantity").alias("quantity_read"), "n_lines")
 
 
 def price_parsing(raw: DataFrame) -> DataFrame:
