@@ -51,7 +51,7 @@ def _runs(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def shingle_set(text: str | None, width: int) -> np.ndarray:
-    """The sorted 64-bit hashes of a text's distinct shingles of ``width`` words.
+    """The sorted 63-bit hashes of a text's distinct shingles of ``width`` words.
 
     Letters A to Z count as lower case; words are divided by ASCII white space. A text with
     fewer words is one shingle, one without words has none.
@@ -65,7 +65,7 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     first = np.cumsum(sizes) - sizes
     place = np.arange(sizes.sum()) - np.repeat(first, sizes)
     words = _mix(np.add.reduceat(_LETTER[data[inside]] * _PLACE[place % len(_PLACE)], first) + sizes.astype(np.uint64))
-    return np.unique(_runs(words, min(width, len(words))))
+    return np.unique(_runs(words, min(width, len(words))) >> np.uint64(1))
 
 
 def prefix(hashes: np.ndarray, percent: int) -> np.ndarray:
@@ -89,6 +89,23 @@ def long_prefix(hashes: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate([keys, _mix(prefix(hashes, percent))]) if tiny else keys
 
 
+def most_in_common(sizes: list[np.ndarray], keys: list[pa.ListArray]) -> np.ndarray:
+    """How many hashes the two sets of each pair can share at most, judged by their prefixes.
+
+    Up to the lower end of the two prefixes both sets are known in full. A hash that only one
+    of them has there is not common, and any hash above may be.
+    """
+    counts = [k.value_lengths().to_numpy() for k in keys]
+    pairs = [np.repeat(np.arange(len(c)), c) for c in counts]
+    hashes = [k.flatten().to_numpy() for k in keys]
+    end = np.minimum(*(h[np.cumsum(c) - 1] for h, c in zip(hashes, counts, strict=True)))
+    known = [h <= end[p] for h, p in zip(hashes, pairs, strict=True)]
+    marks = [_mix(h.view(np.uint64) + _mix(p.astype(np.uint64)))[k] for h, p, k in zip(hashes, pairs, known, strict=True)]
+    places = [p[k] for p, k in zip(pairs, known, strict=True)]
+    both = np.bincount(places[0][np.isin(marks[0], marks[1])], minlength=len(end))
+    return both + np.minimum(*(s - np.bincount(p, minlength=len(end)) for s, p in zip(sizes, places, strict=True)))
+
+
 def _sets(docs: DataFrame, width: int, percent: int, kind: str) -> DataFrame:
     """``id``, ``size``, two checksums and ``keys`` (all hashes, or one of the prefixes) of each text."""
     cut = {"all": lambda h, _: h, "short": prefix, "long": long_prefix}[kind]
@@ -156,17 +173,20 @@ class _Join:
     def compare(self, pairs: DataFrame) -> None:
         """Add those ``pairs`` (``a``, ``b``) that are similar to the links, and merge the groups anew.
 
-        Up to the lower end of two prefixes both sets are known, and so is what they can have
-        in common at most. Most pairs fall there; only the others' whole texts are compared.
+        Most pairs fall by what their prefixes can have in common; only the others' whole texts
+        are compared.
         """
-        near = self._with_keys(pairs, self.sets)
-        end = F.least(F.array_max("a_keys"), F.array_max("b_keys"))
-        near = near.withColumn("end", end)
-        below = lambda keys: F.filter(keys, lambda k: k <= F.col("end"))
-        near = near.withColumns({"a_keys": below("a_keys"), "b_keys": below("b_keys")})
-        near = near.withColumn("both", F.size(F.array_intersect("a_keys", "b_keys")))
-        most = F.least(*(F.col(f"{e}_size") - F.size(f"{e}_keys") + F.col("both") for e in ("a", "b")))
-        near = stage(near.where(self._enough(most)).select("a", "b"), "near-pairs")
+        percent = self.percent
+
+        def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, len(batch), 1000):
+                    part = batch.slice(start, 1000)
+                    sizes = [part.column(f"{e}_size").to_numpy() for e in ("a", "b")]
+                    most = most_in_common(sizes, [part.column(f"{e}_keys") for e in ("a", "b")])
+                    yield part.select(["a", "b"]).filter(pa.array(100 * most >= percent * (sum(sizes) - most)))
+
+        near = stage(self._with_keys(pairs, self.sets).mapInArrow(promising, "a long, b long"), "near-pairs")
         if self.groups is None:
             self.groups = near.select(F.col("a").alias("id"), F.col("b").alias("group")).limit(0)
         if near.isEmpty():
