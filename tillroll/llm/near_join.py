@@ -1,7 +1,8 @@
 """Groups of near-identical texts, by an exact similarity join on word shingles.
 
-A text is the set of hashes of its shingles. Two sets that are similar enough must share one of
-their first few hashes in ascending order, their prefixes, so only such pairs are compared.
+A text is the set of hashes of its shingles, sorted so that shingles common in many texts come
+last. Two sets that are similar enough must share one of their first few hashes, their prefixes,
+so only such pairs are compared, and texts are not compared for a widespread passage alone.
 Prefixes that would cost too many comparisons, because many different texts share a hash, are
 lengthened, and then several neighbouring hashes in a row must be shared at once. Texts found
 to be linked are merged before the next comparison, so large groups never become all their pairs.
@@ -13,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from tillroll.storage import stage
 
 #: Up to so many texts with one key are compared directly; beyond, prefixes are lengthened.
 FEW = 32
+#: So many of the most common shingles are sorted last. Another number changes the cost, not the result.
+COMMON = 1 << 18
 #: So many neighbouring hashes form one key of a lengthened prefix.
 RUN = 4
 _BLANK = np.zeros(256, bool)
@@ -51,7 +55,7 @@ def _runs(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def shingle_set(text: str | None, width: int) -> np.ndarray:
-    """The sorted 63-bit hashes of a text's distinct shingles of ``width`` words.
+    """The sorted 58-bit hashes of a text's distinct shingles of ``width`` words.
 
     Letters A to Z count as lower case; words are divided by ASCII white space. A text with
     fewer words is one shingle, one without words has none.
@@ -65,7 +69,35 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     first = np.cumsum(sizes) - sizes
     place = np.arange(sizes.sum()) - np.repeat(first, sizes)
     words = _mix(np.add.reduceat(_LETTER[data[inside]] * _PLACE[place % len(_PLACE)], first) + sizes.astype(np.uint64))
-    return np.unique(_runs(words, min(width, len(words))) >> np.uint64(1))
+    return np.unique(_runs(words, min(width, len(words))) >> np.uint64(6))
+
+
+def rare_first(hashes: np.ndarray, common: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """``hashes`` with the rank of those in ``common`` above their own bits, sorted."""
+    if not len(common) or not len(hashes):
+        return hashes
+    place = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
+    return np.sort(hashes | np.where(common[place] == hashes, ranks[place], np.uint64(0)))
+
+
+def common_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most common shingles' hashes, at most ``COMMON``, and their ranks by rough frequency.
+
+    Only shingles that several texts of one slice share are counted, so few rows are shuffled.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in text_slices(batch.column(0), 1 << 22):
+                sets = [shingle_set(t, width) for t in batch.column(0)[start:stop].to_pylist()]
+                found, times = np.unique(np.concatenate(sets), return_counts=True)
+                often = times > 2
+                yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(times[often])], ["key", "n"])
+
+    counted = docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    top = counted.orderBy(F.desc("n"), "key").limit(COMMON).toArrow().sort_by("key")
+    ranks = np.log2(top["n"].to_numpy()).astype(np.uint64) << np.uint64(58)
+    return top["key"].to_numpy().view(np.uint64), np.minimum(ranks, np.uint64(31 << 58))
 
 
 def prefix(hashes: np.ndarray, percent: int) -> np.ndarray:
@@ -77,13 +109,14 @@ def prefix(hashes: np.ndarray, percent: int) -> np.ndarray:
 def long_prefix(hashes: np.ndarray, percent: int) -> np.ndarray:
     """Keys of ``RUN`` neighbouring hashes each, one of which every similar set shares.
 
+    Keys are taken in the order of their first hashes, so those with rare shingles come first.
     A hash that one set lacks spoils up to RUN keys, and one that it has in addition RUN - 1.
     Similar sets have few enough of both to leave a key in common, unless they are tiny. Tiny
     sets, and those just large enough to be similar to one, have their plain prefix as well.
     """
     size, gap = len(hashes), 100 - percent
     spoilt = max(RUN * gap * size // 100, (RUN - 1) * gap * size // percent)
-    keys = np.sort(_runs(hashes, RUN))[: spoilt + 1] if spoilt + 1 <= size - RUN + 1 else hashes[:0]
+    keys = _runs(hashes, RUN)[: spoilt + 1] if spoilt + 1 <= size - RUN + 1 else hashes[:0]
     least = next(n for n in range(RUN, 10_000) if max(RUN * gap * n // 100, (RUN - 1) * gap * n // percent) <= n - RUN)
     tiny = size * percent <= least * 100 + 100
     return np.concatenate([keys, _mix(prefix(hashes, percent))]) if tiny else keys
@@ -106,7 +139,7 @@ def most_in_common(sizes: list[np.ndarray], keys: list[pa.ListArray]) -> np.ndar
     return both + np.minimum(*(s - np.bincount(p, minlength=len(end)) for s, p in zip(sizes, places, strict=True)))
 
 
-def _sets(docs: DataFrame, width: int, percent: int, kind: str) -> DataFrame:
+def _sets(docs: DataFrame, width: int, percent: int, kind: str, common: Broadcast) -> DataFrame:
     """``id``, ``size``, two checksums and ``keys`` (all hashes, or one of the prefixes) of each text."""
     cut = {"all": lambda h, _: h, "short": prefix, "long": long_prefix}[kind]
     names = ["id", "size", "sum", "mixed", "keys"]
@@ -114,7 +147,7 @@ def _sets(docs: DataFrame, width: int, percent: int, kind: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in text_slices(batch.column(1), 1 << 22):
-                sets = [shingle_set(t, width) for t in batch.column(1)[start:stop].to_pylist()]
+                sets = [rare_first(shingle_set(t, width), *common.value) for t in batch.column(1)[start:stop].to_pylist()]
                 sums = [np.array([f(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64) for f in (lambda s: s, _mix)]
                 keys = [cut(s, percent).view(np.int64) for s in sets]
                 ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
@@ -156,8 +189,8 @@ def components(edges: DataFrame) -> DataFrame:
 class _Join:
     """The steps of one join over different sets, ``texts`` (``id``, ``text``) and their ``sets``."""
 
-    def __init__(self, texts: DataFrame, sets: DataFrame, width: int, percent: int):
-        self.texts, self.sets, self.width, self.percent = texts, sets, width, percent
+    def __init__(self, texts: DataFrame, sets: DataFrame, width: int, percent: int, common: Broadcast):
+        self.texts, self.sets, self.width, self.percent, self.common = texts, sets, width, percent, common
         self.links: DataFrame | None = None
         self.groups: DataFrame | None = None
 
@@ -192,7 +225,7 @@ class _Join:
         if near.isEmpty():
             return
         wanted = stage(near.select(F.col("a").alias("id")).unionAll(near.select("b")).distinct(), "near-texts")
-        whole = stage(_sets(self.texts.join(wanted, "id").select("id", "text"), self.width, self.percent, "all"), "whole-sets")
+        whole = stage(_sets(self.texts.join(wanted, "id").select("id", "text"), self.width, self.percent, "all", self.common), "whole-sets")
         same = self._with_keys(near, whole).where(self._enough(F.size(F.array_intersect("a_keys", "b_keys"))))
         found = stage(same.select("a", "b"), "found-links")
         if not found.isEmpty():
@@ -204,11 +237,18 @@ class _Join:
         return rows.join(self.groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
 
     def pass_over(self, sets: DataFrame, few: int | None) -> DataFrame:
-        """Compare texts that share a key; return the ids of those with a key that over ``few`` share."""
-        posted = sets.select("id", "size", F.explode("keys").alias("key"))
-        counts = posted.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1")
-        shared = stage(posted.join(counts, "key"), "shared-keys")
-        fits = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * self.percent
+        """Compare texts that share a key; return ``id`` and ``place`` of those with a key that over ``few`` share.
+
+        What comes before the first hash that two sets share is not common to them, which rules
+        out most pairs. ``place`` is the first place of such a key. It holds for lengthened
+        prefixes too (``few`` is None), as texts with an earlier hash in common were compared.
+        """
+        keys = [F.posexplode("keys").alias("place", "key")] if few is not None else ["place", F.explode("keys").alias("key")]
+        posted = sets.select("id", "size", *keys)
+        counts = posted.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("place", "id")).alias("first")).where("n > 1")
+        possible = 100 * (F.col("size") - F.col("place")) >= self.percent * (F.col("size") + F.col("first.place"))
+        shared = posted.join(counts, "key").where(possible).withColumn("first", F.col("first.id"))
+        shared = stage(shared, "shared-keys")
         # First everything against one text per key: a large group falls into one piece, at little cost.
         stars = shared.where("id != first").groupBy(F.col("first").alias("a"), F.col("id").alias("b")).count()
         self.compare(stars.select("a", "b"))
@@ -216,10 +256,12 @@ class _Join:
         split = left.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
         left = stage(left.join(split.select("key"), "key"), "open-keys")
         direct = left if few is None else left.where(F.col("n") <= few)
-        a, b = (direct.select("key", *(F.col(c).alias(f"{e}_{c}") for c in ("id", "size", "group"))) for e in ("a", "b"))
-        cross = a.join(b, "key").where("a_id < b_id and a_group != b_group").where(fits(F.col("a_size"), F.col("b_size")))
+        a, b = (direct.select("key", *(F.col(c).alias(f"{e}_{c}") for c in ("id", "size", "place", "group"))) for e in ("a", "b"))
+        most = F.least(F.col("a_size") - F.col("a_place"), F.col("b_size") - F.col("b_place"))
+        cross = a.join(b, "key").where("a_id < b_id and a_group != b_group").where(self._enough(most))
         self.compare(cross.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct())
-        return left.where(F.col("n") > few).select("id").distinct() if few is not None else left.select("id").limit(0)
+        crowded = left.where(F.col("n") > few) if few is not None else left.limit(0)
+        return crowded.groupBy("id").agg(F.min("place").alias("place"))
 
 
 def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -233,16 +275,17 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     """
     ship_package_code()
     docs = docs.select("doc_id", "text")
-    every = stage(_sets(docs, width, percent, "short"), "shingle-sets")
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, width))
+    every = stage(_sets(docs, width, percent, "short", common), "shingle-sets")
     same = ["size", "sum", "mixed"]
     usable = every.where("size > 0 and id is not null")
     distinct = stage(usable.groupBy(*same).agg(F.min("id").alias("id"), F.first("keys").alias("keys")), "distinct-sets")
     copies = distinct.select(*same, F.col("id").alias("first"))
-    joined = _Join(docs.withColumnRenamed("doc_id", "id"), distinct.select("id", "size", "keys"), width, percent)
+    joined = _Join(docs.withColumnRenamed("doc_id", "id"), distinct.select("id", "size", "keys"), width, percent, common)
     crowded = stage(joined.pass_over(joined.sets, FEW), "crowded-texts")
     if not crowded.isEmpty():
-        longer = _sets(joined.texts.join(crowded, "id").select("id", "text"), width, percent, "long")
-        joined.pass_over(stage(longer, "long-prefixes"), None)
+        longer = _sets(joined.texts.join(crowded, "id").select("id", "text"), width, percent, "long", common)
+        joined.pass_over(stage(longer.join(crowded, "id"), "long-prefixes"), None)
     grouped = joined.grouped(copies.withColumnRenamed("first", "id")).withColumnRenamed("id", "first")
     lowest = grouped.groupBy("group").agg(F.min("first").alias("component_id"))
     named = stage(grouped.join(lowest, "group").select(*same, "component_id"), "components")
