@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ FEW = 32
 COMMON = 1 << 18
 #: So many neighbouring hashes form one key of a lengthened prefix.
 RUN = 4
+#: Bytes of text that are hashed in one go.
+SLICE = 1 << 18
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -47,37 +50,72 @@ _PLACE = _mix(np.arange(1, 4097, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03
 
 def _runs(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of every ``width`` neighbours in ``hashes``."""
-    count = len(hashes) - width + 1
-    out = np.full(max(count, 0), width, np.uint64)
-    for i in range(width if count > 0 else 0):
-        out = _mix(out * np.uint64(0x9E3779B97F4A7C15) + hashes[i : i + count])
-    return out
+    count = max(len(hashes) - width + 1, 0)
+    out = np.full(count, width, np.uint64)
+    for i in range(width if count else 0):
+        out += hashes[i : i + count] * _PLACE[i]
+    return _mix(out)
 
 
-def shingle_set(text: str | None, width: int) -> np.ndarray:
-    """The sorted 58-bit hashes of a text's distinct shingles of ``width`` words.
+def _sort_sets(hashes: np.ndarray, ends: np.ndarray) -> None:
+    """Sort each text's part of ``hashes`` in place."""
+    for start, stop in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True):
+        hashes[start:stop].sort()
+
+
+def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted 58-bit hashes of each text's distinct shingles of ``width`` words, and where each text's end.
 
     Letters A to Z count as lower case; words are divided by ASCII white space. A text with
-    fewer words is one shingle, one without words has none.
+    fewer words is one shingle, one without words has none. All texts are hashed in one go, as
+    calling numpy for each would take most of the time.
+    """
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    letters = _LOWER[np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]]
+    bounds = bounds - bounds[0]
+    inside = ~_BLANK[letters]
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    edges = bounds[bounds < len(letters)]
+    begins[edges] = inside[edges]
+    ends = np.searchsorted(np.flatnonzero(begins), bounds[1:])
+    letters, first = letters[inside], np.flatnonzero(begins[inside])
+    if not len(first):
+        return np.zeros(0, np.uint64), ends
+    sizes = np.diff(first, append=len(letters))
+    place = np.arange(len(letters)) - np.repeat(first, sizes)
+    words = _mix(np.add.reduceat(_LETTER[letters] * _PLACE[place & (len(_PLACE) - 1)], first) + sizes.astype(np.uint64))
+    counts = np.diff(ends, prepend=0)
+    hashes = np.zeros(len(words), np.uint64)
+    whole = _runs(words, width)
+    hashes[: len(whole)] = whole
+    for i in np.flatnonzero((counts > 0) & (counts < width)):
+        hashes[ends[i] - counts[i]] = _runs(words[ends[i] - counts[i] : ends[i]], counts[i])[0]
+    kept = np.where(counts > 0, np.maximum(counts - width + 1, 1), 0)
+    hashes = hashes[np.arange(len(words)) < np.repeat(ends - counts + kept, counts)] >> np.uint64(6)
+    ends = np.cumsum(kept)
+    _sort_sets(hashes, ends)
+    fresh = np.diff(hashes, prepend=~hashes[:1]) != 0
+    fresh[(ends - kept)[kept > 0]] = True
+    return hashes[fresh], np.cumsum(fresh)[ends - 1] * (ends > 0)
+
+
+def rare_first(hashes: np.ndarray, ends: np.ndarray, common: np.ndarray, ranks: np.ndarray, likely: np.ndarray) -> np.ndarray:
+    """``hashes`` with the rank of those in ``common`` above their own bits, each text's sorted.
+
+    ``likely`` marks the low bits of the common ones, so that few others must be looked up.
     """
-    data = _LOWER[np.frombuffer((text or "").encode(), np.uint8)]
-    inside = ~_BLANK[data]
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8)))
-    starts, sizes = edges[::2], edges[1::2] - edges[::2]
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    first = np.cumsum(sizes) - sizes
-    place = np.arange(sizes.sum()) - np.repeat(first, sizes)
-    words = _mix(np.add.reduceat(_LETTER[data[inside]] * _PLACE[place % len(_PLACE)], first) + sizes.astype(np.uint64))
-    return np.unique(_runs(words, min(width, len(words))) >> np.uint64(6))
-
-
-def rare_first(hashes: np.ndarray, common: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """``hashes`` with the rank of those in ``common`` above their own bits, sorted."""
-    if not len(common) or not len(hashes):
-        return hashes
-    place = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
-    return np.sort(hashes | np.where(common[place] == hashes, ranks[place], np.uint64(0)))
+    at = np.flatnonzero(likely[hashes & np.uint64(len(likely) - 1)])
+    place = np.searchsorted(common, hashes[at])
+    place[place == len(common)] = 0
+    found = common[place] == hashes[at] if len(at) else at
+    if np.any(found):
+        hashes = hashes.copy()
+        hashes[at[found]] |= ranks[place[found]]
+        _sort_sets(hashes, ends)
+    return hashes
 
 
 def common_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -89,7 +127,8 @@ def common_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in text_slices(batch.column(0), 1 << 22):
-                sets = [shingle_set(t, width) for t in batch.column(0)[start:stop].to_pylist()]
+                texts = batch.column(0)[start:stop]
+                sets = [shingle_sets(texts[a:b], width)[0] for a, b in text_slices(texts, SLICE)]
                 found, times = np.unique(np.concatenate(sets), return_counts=True)
                 often = times > 2
                 yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(times[often])], ["key", "n"])
@@ -145,15 +184,19 @@ def _sets(docs: DataFrame, width: int, percent: int, kind: str, common: Broadcas
     names = ["id", "size", "sum", "mixed", "keys"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        likely = np.zeros(16 * COMMON, bool)
+        likely[common.value[0] & np.uint64(len(likely) - 1)] = True
         for batch in batches:
-            for start, stop in text_slices(batch.column(1), 1 << 22):
-                sets = [rare_first(shingle_set(t, width), *common.value) for t in batch.column(1)[start:stop].to_pylist()]
-                sums = [np.array([f(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64) for f in (lambda s: s, _mix)]
-                keys = [cut(s, percent).view(np.int64) for s in sets]
-                ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys)))
-                sizes = pa.array(np.array([len(s) for s in sets], np.int64))
-                yield pa.RecordBatch.from_arrays([batch.column(0)[start:stop], sizes, *map(pa.array, sums), lists], names)
+            for start, stop in text_slices(batch.column(1), SLICE):
+                hashes, ends = shingle_sets(batch.column(1)[start:stop], width)
+                hashes = rare_first(hashes, ends, *common.value, likely)
+                sizes = np.diff(ends, prepend=0)
+                totals = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(h)]) for h in (hashes, _mix(hashes))]
+                sums = [(t[ends] - t[ends - sizes]).view(np.int64) for t in totals]
+                keys = [cut(s, percent).view(np.int64) for s in np.split(hashes, ends[:-1])]
+                stops = np.cumsum([0, *map(len, keys)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(stops), pa.array(np.concatenate(keys)))
+                yield pa.RecordBatch.from_arrays([batch.column(0)[start:stop], *map(pa.array, (sizes, *sums)), lists], names)
 
     return docs.mapInArrow(run, "id long, size long, sum long, mixed long, keys array<long>")
 
