@@ -209,7 +209,7 @@ def components(edges: DataFrame) -> DataFrame:
     good part of all nodes, whatever the shape of the groups.
     """
     merges: list[DataFrame] = []
-    edges = stage(edges.where("a != b").distinct(), "links")
+    edges = stage(edges.select("a", "b").where("a != b").distinct(), "links")
     while not edges.isEmpty():
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         order = F.xxhash64 if merges else lambda c, _: F.col(c)
@@ -234,7 +234,6 @@ class _Join:
 
     def __init__(self, texts: DataFrame, sets: DataFrame, width: int, percent: int, common: Broadcast):
         self.texts, self.sets, self.width, self.percent, self.common = texts, sets, width, percent, common
-        self.links: DataFrame | None = None
         self.groups: DataFrame | None = None
 
     def _enough(self, common: Column) -> Column:
@@ -272,8 +271,17 @@ class _Join:
         same = self._with_keys(near, whole).where(self._enough(F.size(F.array_intersect("a_keys", "b_keys"))))
         found = stage(same.select("a", "b"), "found-links")
         if not found.isEmpty():
-            self.links = found if self.links is None else self.links.unionAll(found)
-            self.groups = components(self.links)
+            self._merge(found)
+
+    def _merge(self, links: DataFrame) -> None:
+        """Join the groups that ``links`` connect; only these take part, not all earlier links."""
+        for end in ("a", "b"):
+            own = self.groups.select(F.col("id").alias(end), F.col("group").alias("_to"))
+            links = links.join(own, end, "left").withColumn(end, F.coalesce("_to", end)).drop("_to")
+        merged = components(links)
+        later = merged.select(F.col("id").alias("group"), F.col("group").alias("last"))
+        known = self.groups.join(later, "group", "left").select("id", F.coalesce("last", "group").alias("group"))
+        self.groups = stage(known.unionAll(merged.join(self.groups, "id", "left_anti").select("id", "group")), "groups")
 
     def grouped(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the ``group`` of their ``id``, itself if it has no link."""
