@@ -22,10 +22,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that a model learned from the labelled ones finds toxic."""
-    model = toxicity.fit(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    scored = toxicity.score_documents(docs, model).where("predicted = 1").select(F.col("doc_id").alias("toxic_id"))
-    toxic = stage(scored.distinct(), "toxic-documents")
-    return docs.join(toxic, F.col("doc_id").eqNullSafe(F.col("toxic_id")), "left_anti")
+    return toxicity.drop_toxic(docs, toxicity.fit(docs, spark.read.parquet(f"{tables_dir}/labels.parquet")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

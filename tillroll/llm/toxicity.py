@@ -231,3 +231,20 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     schema = "doc_id long, score double, predicted int, spans array<struct<start:int,stop:int>>"
     return docs.select("doc_id", "text").mapInArrow(run, schema)
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of ``docs`` (``text``, any others) that score under 0.5, unchanged.
+
+    Each row is judged by its own text, so rows without an id or with the same one don't affect each other.
+    """
+    ship_package_code()
+    place = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in text_slices(batch.column(place), 1 << 22):
+                part = batch.slice(start, stop - start)
+                yield part.filter(pa.array(model.score(model.tag(part.column(place).to_pylist())) < 0.5))
+
+    return docs.mapInArrow(run, docs.schema)
