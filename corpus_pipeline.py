@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import decontaminate, near_join, packing, quality, toxicity
+from tillroll.llm.worker import unused_name
 from tillroll.storage import stage
 
 
@@ -26,10 +27,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document, that with the lowest id, of each group of near-identical ones."""
-    groups = near_join.link_documents(docs)
-    copies = stage(groups.where("doc_id != component_id").select(F.col("doc_id").alias("copy_id")).distinct(), "copies")
-    return docs.join(copies, F.col("doc_id") == F.col("copy_id"), "left_anti")
+    """Keep one row, that with the lowest id, of each group of near-identical ones.
+
+    Rows are told apart by a key of their own, so those without an id or with the same one count
+    singly. Texts without words are in no group.
+    """
+    key = unused_name("row_key", docs.columns)
+    keyed = stage(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-rows")
+    groups = near_join.link_documents(keyed.select(F.col(key).alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias(key), F.col("component_id").alias("group"))
+    rows = keyed.select(key, F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), key).alias("order"))
+    first = rows.join(groups, key).groupBy("group").agg(F.min("order")[key].alias(key))
+    return keyed.join(stage(first.select(key), "kept-rows"), key, "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

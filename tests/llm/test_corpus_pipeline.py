@@ -14,3 +14,12 @@ def test_toxic_rows_go_alone(spark, tmp_path):
     kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()
     wanted = [*enumerate(clean), (None, clean[0]), (500, clean[1]), (501, None)]
     assert sorted(map(tuple, kept), key=str) == sorted(wanted, key=str)
+
+
+def test_one_row_of_each_group_stays(spark, tmp_path):
+    """Made-up texts: copies with the same id and without one, and different texts with the same id."""
+    one, two, three, four = (" ".join(f"{name}{i}" for i in range(60)) for name in "abcd")
+    rows = [(7, one), (7, one), (None, one), (None, two), (None, two), (8, three), (8, four), (3, f"{four} more"), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(7, one), (None, two), (8, three), (3, f"{four} more"), (9, None)], key=str)
