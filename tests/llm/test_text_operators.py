@@ -77,6 +77,13 @@ def test_quality_counts_and_columns(spark):
     assert kept.columns == docs.columns and [r.doc_id for r in kept.collect()] == [1]
 
 
+def test_small_groups_have_ranges_of_their_own(spark):
+    texts = {"short": " ".join(WORDS), "long": " ".join(f"lengthy{w}" for w in WORDS)}
+    docs = spark.createDataFrame([(t, "en", s) for s, t in texts.items() for _ in range(30)], "text string, lang string, source string")
+    high = {r.source: r.high_word_length for r in quality.group_ranges(quality.count_words(docs, "c"), "c").collect()}
+    assert high["short"] < high["long"]
+
+
 def test_toxic_words_are_tagged():
     rng = np.random.default_rng(3)
     texts = [" ".join(rng.choice(WORDS, 40)) for _ in range(200)]

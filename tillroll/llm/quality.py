@@ -1,9 +1,9 @@
 """Quality rules whose thresholds come from the documents themselves.
 
 What is normal differs between languages and sources, so there are no fixed cutoffs. Quantile
-sketches of a few measures are kept per language and source. They can be merged, so a small
-group borrows the sketch of its whole language, or of everything. A document goes if one of
-its measures lies far outside the middle half of its group.
+sketches of a few measures are kept per language and source. They can be merged, so a group also
+leans on its whole language, and that on everything, the more so the fewer documents it has. A
+document goes if one of its measures lies far outside the middle half of its group.
 """
 
 from __future__ import annotations
@@ -97,12 +97,13 @@ def measures(c: str) -> dict[str, Column]:
     }
 
 
-def group_ranges(counted: DataFrame, counts: str, least: int = 300, reach: float = 4.0) -> DataFrame:
+def group_ranges(counted: DataFrame, counts: str, even: int = 300, reach: float = 4.0) -> DataFrame:
     """The allowed range of each measure by ``lang`` and ``source``: ``low_<measure>``, ``high_<measure>``.
 
     It reaches from the quartiles outward by ``reach`` times their distance, and by the
-    measure's own slack. A group of under ``least`` documents gets the range of its language,
-    and a language of under ``least`` that of all documents.
+    measure's own slack. A group's quartiles are averaged with those of its language, and these
+    with those of all documents. With ``even`` documents both sides weigh the same; with more, the
+    narrower one gains weight steadily, so no single document changes a range by much.
     """
     kinds = list(MEASURES)
     rows = counted.where(~base_failed(counts)).select("lang", "source", *(m.alias(k) for k, m in measures(counts).items()))
@@ -114,9 +115,10 @@ def group_ranges(counted: DataFrame, counts: str, least: int = 300, reach: float
     renamed = lambda df, mark: df.select(*("lang" for c in df.columns if c == "lang"), *(F.col(c).alias(f"{mark}_{c}") for c in ("n", *kinds)))
     wider = renamed(languages, "l").withColumnRenamed("lang", "l_lang").crossJoin(renamed(everything, "a"))  # one row on the right
     near = groups.join(wider, F.col("lang").eqNullSafe(F.col("l_lang")))
-    pick = lambda k: F.when(F.col("n") >= least, F.col(k)).when(F.col("l_n") >= least, F.col(f"l_{k}")).otherwise(F.col(f"a_{k}"))
+    middle = lambda k: F.kll_sketch_get_quantile_double(k, F.array(F.lit(0.25), F.lit(0.75)))
+    blend = lambda n, own, wider: F.zip_with(own, wider, lambda a, b: (F.col(n) * a + even * b) / (F.col(n) + even))
     quartiles = near.select(
-        "lang", "source", *(F.kll_sketch_get_quantile_double(pick(k), F.array(F.lit(0.25), F.lit(0.75))).alias(k) for k in kinds)
+        "lang", "source", *(blend("n", middle(k), blend("l_n", middle(f"l_{k}"), middle(f"a_{k}"))).alias(k) for k in kinds)
     )
     width = lambda k: (F.col(k)[1] - F.col(k)[0]) * reach + MEASURES[k]
     lows = ((F.col(k)[0] - width(k)).alias(f"low_{k}") for k in kinds)
