@@ -94,6 +94,16 @@ def test_toxic_words_are_tagged():
     assert scores[0] > 0.5 and max(scores[1:]) < 0.5
 
 
+def test_long_texts_are_tagged_as_a_whole():
+    rng = np.random.default_rng(4)
+    weights = {f"=w{i}": float(w) for i, w in enumerate(rng.normal(0, 2, 60))}
+    model = toxicity.ToxicityModel(weights, -0.5, np.array([[1.0, -1.5], [-1.0, 2.0]]), np.zeros(3))
+    texts = [list(rng.choice(WORDS, n * toxicity.RUN)) for n in (3, 1, 7, 2)]
+    for words, found in zip(texts, model.tag([" ".join(t) for t in texts]), strict=True):
+        whole = toxicity.marginals(np.array([[model.emission(w) for w in words]]), model.moves)[0][0]
+        assert np.allclose(found, whole)
+
+
 def test_blank_transcripts_have_no_turns():
     even = chat.RoleModel(*(np.ones(s) for s in (6, (6, 6), (6, 5), (6, 4))))
     assert even.turns(None) == even.turns(" \n") == []

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.worker import text_slices
 from tillroll.runtime import ship_package_code
 
-#: Texts are tagged in runs of so many words.
+#: Words are handled in runs of so many, in step for all runs. What lies before and after a run is carried into it.
 RUN = 64
 KEPT_WORDS = 500_000
 WORD = re.compile(r"\S+")
@@ -47,23 +47,55 @@ def in_runs(values: np.ndarray, lengths: np.ndarray, fill: float) -> tuple[np.nd
     return out, row, within % RUN
 
 
-def marginals(emissions: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def messages(emissions: np.ndarray, moves: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the rest of its text says about the tags at the start and at the end of each row.
+
+    ``runs`` has the number of rows of each text, in order. Each row is summed up as a matrix from
+    the tags before it to those of its last word; these are then multiplied along all texts in step.
+    """
+    rows, size = emissions.shape
+    odds, move = np.exp(np.clip(emissions, -30, 30)), np.exp(moves)
+    through = np.repeat(np.eye(2)[:, :, None], rows, axis=2)
+    for t in range(size):
+        if t:
+            through = np.stack([move[0, b] * through[0] + move[1, b] * through[1] for b in (0, 1)])
+        through[1] *= odds[:, t]
+        through /= through.sum(axis=(0, 1))
+    before, behind = np.ones((2, rows)), np.ones((2, rows))
+    longest = np.argsort(-runs, kind="stable")
+    first, counts = (np.cumsum(runs) - runs)[longest], runs[longest]
+    for k in range(1, int(runs.max(initial=0))):
+        many = np.searchsorted(-counts, -k)  # texts with more than k rows
+        at = first[:many] + k
+        now = move.T @ (through[:, :, at - 1] * before[:, at - 1]).sum(axis=1)
+        before[:, at] = now / now.sum(axis=0)
+        at = first[:many] + counts[:many] - k
+        now = move @ (through[:, :, at] * behind[:, None, at]).sum(axis=0)
+        behind[:, at - 1] = now / now.sum(axis=0)
+    return before, behind
+
+
+def marginals(
+    emissions: np.ndarray, moves: np.ndarray, before: np.ndarray | float = 1.0, behind: np.ndarray | float = 1.0
+) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward over rows of words, in step for all rows.
 
     ``emissions`` are log-odds of a toxic tag, ``moves[a, b]`` the weight of tag b after a.
-    Returns each word's probability of being toxic and the expected number of each move.
+    ``before`` and ``behind`` weigh the tags of each row's first and last word, as ``messages``
+    gives them; without them a row is a whole text. Returns each word's probability of being
+    toxic and the expected number of each move.
     """
     rows, size = emissions.shape
     odds, move = np.exp(np.clip(emissions, -30, 30)), np.exp(moves)
     ahead = np.empty((size, 2, rows))
-    now = np.stack([np.ones(rows), odds[:, 0]])
+    now = np.stack([np.ones(rows), odds[:, 0]]) * before
     ahead[0] = now / now.sum(axis=0)
     for t in range(1, size):
         now = move.T @ ahead[t - 1]
         now[1] *= odds[:, t]
         ahead[t] = now / now.sum(axis=0)
     toxic, moved = np.empty((size, rows)), np.zeros((2, 2))
-    behind = np.ones((2, rows))
+    behind = np.ones((2, rows)) * behind
     for t in range(size - 1, -1, -1):
         both = ahead[t] * behind
         toxic[t] = both[1] / both.sum(axis=0)
@@ -103,9 +135,12 @@ class ToxicityModel:
         values = np.fromiter((e for words in split for e in map(self.words.__getitem__, words)), float, int(lengths.sum()))
         rows, row, column = in_runs(values, lengths, -30.0)
         probability = np.full(rows.shape, 1e-9)
-        suspect = rows.max(axis=1) > self.bias + 1e-6  # all other runs have the same, near-zero marginals
+        runs = -(-lengths // RUN)
+        text = np.repeat(np.arange(len(runs)), runs)
+        found = np.bincount(text[rows.max(axis=1) > self.bias + 1e-6], minlength=len(runs)) > 0
+        suspect = found[text]  # all words of the other texts have near-zero marginals
         if suspect.any():
-            probability[suspect] = marginals(rows[suspect], self.moves)[0]
+            probability[suspect] = marginals(rows[suspect], self.moves, *messages(rows[suspect], self.moves, runs[found]))[0]
         return np.split(probability[row, column], np.cumsum(lengths)[:-1])
 
     def score(self, tagged: list[np.ndarray]) -> np.ndarray:
