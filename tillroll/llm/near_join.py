@@ -323,6 +323,9 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     be reached over links. Texts without words are linked with nothing. Rows with one id count
     as one document's texts, and each is returned. A row without id is returned without a
     component. Other columns are ignored.
+
+    The result gives groups only, not links or their number: texts that are already in one group
+    are not compared with each other, so most links within large groups are never looked at.
     """
     ship_package_code()
     docs = docs.select("doc_id", "text")
