@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontaminate, near_join, packing, quality, shards, token_counts, token_files, toxicity, warc
+from tillroll.llm import decontaminate, exact_copies, near_join, packing, quality, shards, token_counts, token_files, toxicity, warc
 from tillroll.storage import stage, work_dir
 
 
@@ -87,3 +87,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents that have 85 % of their four-word shingles in common."""
     return near_join.link_documents(_table(spark, tables_dir, "documents"), width=4, percent=85)
+
+
+def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which row stays of each group of documents with the same text, letter case aside."""
+    return exact_copies.mark_copies(_table(spark, tables_dir, "documents"))
