@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("invoice_lines_raw", "invoice_files", "landing_csv_files", "landing_workbooks")
+TABLES = ("invoice_lines_raw", "invoice_files", "file_controls", "landing_csv_files", "landing_workbooks")
 
 
 def data_dir(sf: str) -> str:

@@ -95,3 +95,33 @@ def test_merge_stopped_after_staging_is_finished_by_the_next(spark, tmp_path, mo
     again.merge(later)
     expected = reports.months_by_revenue(clean_lines(raw))
     assert [tuple(r) for r in incremental.months_from_table(again).collect()] == [tuple(r) for r in expected.collect()]
+
+
+def test_reload_without_clean_lines_removes_the_old_ones(spark, tmp_path):
+    """Made-up deliveries of one file: first with two good lines, then with an unreadable price only."""
+    line = lambda price, file="f": ("1", "P", "Mug", "1", "1/1/2024 9:00", price, "1", "UK", file)
+    files = spark.createDataFrame([("f",)], "source_file string")
+    path = str(tmp_path / "facts")
+    incremental.load_files(spark, spark.createDataFrame([line("1"), line("2"), line("3", "g")], SCHEMA), files.union(spark.createDataFrame([("g",)], "source_file string")), path)
+    assert incremental.read_fact_table(spark, path).count() == 3
+    incremental.load_files(spark, spark.createDataFrame([line("x")], SCHEMA), files, path)
+    assert [r.source_file for r in incremental.read_fact_table(spark, path).collect()] == ["g"]
+
+
+def test_late_lines_revise_the_country_history(spark, tmp_path):
+    """Made-up lines; a late file splits a period, and merging it again changes nothing."""
+    table = incremental.country_history_table(spark, str(tmp_path / "history"), 4)
+
+    def lines(file, *moves):
+        rows = [("1", "P", "Mug", "1", f"1/{day}/2024 9:00", "1", customer, country, file) for customer, day, country in moves]
+        return clean_lines(spark.createDataFrame(rows, SCHEMA), keep=("source_file",))
+
+    def periods():
+        found = table.read_derived().collect()
+        return sorted((r.customer_id, r.valid_from.day, r.country, r.valid_to and r.valid_to.day) for r in found)
+
+    table.merge(lines("f1", ("1", 1, "france "), ("1", 5, "France"), ("1", 9, "Spain"), ("2", 3, "Italy")))
+    assert periods() == [("1", 1, "FRANCE", 9), ("1", 9, "SPAIN", None), ("2", 3, "ITALY", None)]
+    for _ in range(2):
+        table.merge(lines("f2", ("1", 3, "Spain"), ("1", 9, "Norway"), (None, 9, "Norway")))
+        assert periods() == [("1", 1, "FRANCE", 3), ("1", 3, "SPAIN", 5), ("1", 5, "FRANCE", 9), ("1", 9, "NORWAY", None), ("2", 3, "ITALY", None)]

@@ -3,6 +3,7 @@
 import pytest
 
 from filebuild import csv_bytes, xlsx_bytes
+from tillroll import clean_lines
 from tillroll.schema import REQUIRED_COLUMNS
 from tillroll.sources import landing
 
@@ -149,3 +150,74 @@ def test_very_long_field_is_kept():
 
     long = "x" * 200_000
     assert list(csv_text.records(f"a,{long}\n")) == [["a", long]]
+
+
+def test_column_types_use_every_record(spark):
+    head = ["int", "big", "number", "date", "text", "none"]
+    rows = [["+1", "2147483648", "1e2", "12/1/2023 8:26", "1", None], ["-2", "1", " .5", "2024-01-05 09:00:00", "x", None], [None, "3", "7", None, "2", None]]
+    content = csv_bytes(head, rows * 5000) + b"4\n"
+    found = landing.landing_column_types(csv_files(spark, [("l/a.csv", "UTF-8", content), ("l/b.csv", "UTF-8", b"only\n")]))
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("l/a.csv", 1, "int", "int", 10_001), ("l/a.csv", 2, "big", "bigint", 15_000), ("l/a.csv", 3, "number", "double", 15_000),
+        ("l/a.csv", 4, "date", "timestamp", 10_000), ("l/a.csv", 5, "text", "string", 15_000), ("l/a.csv", 6, "none", "string", 0),
+        ("l/b.csv", 1, "only", "string", 0),
+    ]
+
+
+def test_full_run_lists_rejected_files_or_stops(spark, tmp_path):
+    """Made-up exports: one good, one without prices, and a workbook cut off in its sheet."""
+    from tillroll.plans import pipeline
+
+    good = csv_bytes(REQ, [["1", "P", "Mug", "2", "12/1/2023 8:26", "1.50", "1", "France"]])
+    missing = csv_bytes([c for c in REQ if c != "UnitPrice"], [["1"] * 7])
+    files = csv_files(spark, [("l/a/export.csv", "UTF-8", good), ("l/b/export.csv", "UTF-8", missing)])
+    book = damaged_workbook()
+    out = tmp_path / "out"
+    found = pipeline.landing_full_run(spark, files, workbooks(spark, [("l/c/export.xlsx", book)]), str(out)).collect()
+    assert {r.name: r.value for r in found if r.kind == "rejected"} == {"l/b/export.csv": "UnitPrice", "l/c/export.xlsx": ", ".join(sorted(REQ))}
+    assert {r.name: r.value for r in found if r.kind == "answer"}["3"] == "3.00"
+    assert {p.name for p in out.iterdir()} == {*pipeline.REPORT_OUTPUTS, "summary"}
+    with pytest.raises(ValueError, match="l/b/export.csv lacks UnitPrice"):
+        pipeline.landing_full_run(spark, files, workbooks(spark, []), str(tmp_path / "strict"), strict=True)
+    with pytest.raises(ValueError, match="no clean"):
+        pipeline.landing_full_run(spark, files.where("path like 'l/b%'"), workbooks(spark, []), str(tmp_path / "none"))
+    assert not (tmp_path / "strict").exists() and not (tmp_path / "none").exists()
+
+
+def damaged_workbook() -> bytes:
+    """A workbook whose sheet ends in the middle of its second line."""
+    import io
+    import zipfile
+
+    whole = zipfile.ZipFile(io.BytesIO(xlsx_bytes([("Lines", [REQ, ["1"] * 8, ["2"] * 8])])))
+    data = io.BytesIO()
+    with zipfile.ZipFile(data, "w") as cut:
+        for name in whole.namelist():
+            part = whole.read(name)
+            cut.writestr(name, part[: len(part) * 2 // 3] if "worksheets" in name else part)
+    return data.getvalue()
+
+
+def test_damaged_workbook_does_not_stop_other_folders(spark, tmp_path):
+    from tillroll.plans import pipeline
+
+    good = csv_files(spark, [("l/a/export.csv", "UTF-8", csv_bytes(REQ, [["1", "P", "D", "2", "12/1/2023 8:26", "1.50", "1", "UK"]]))])
+    found = pipeline.landing_batch_run(spark, good, workbooks(spark, [("l/b/export.xlsx", damaged_workbook())]), str(tmp_path / "runs"))
+    assert {r.batch: r.status for r in found.collect()} == {"l/a": "ok", "l/b": "missing columns"}
+
+
+def test_folders_of_csv_exports_are_read_by_their_headers(spark, tmp_path):
+    """Made-up exports in two column orders, with a byte-order mark and a line break in a field."""
+    row = dict(zip(REQ, ["7", "P", "two\nlines", "2", "12/1/2023 8:26", "1.50", "17", "France"], strict=True))
+    for name, head in (("a", REQ), ("b", REQ[::-1]), ("c", REQ)):
+        (tmp_path / f"{name}.csv").write_bytes(csv_bytes(head, [[row[c] for c in head]], bom=name == "a", newline="\r\n"))
+    for infer in (False, True):
+        lines = clean_lines(landing.read_lines(spark, str(tmp_path), infer=infer)).collect()
+        assert len(lines) == 3
+        assert {(r.invoice_no, r.description.replace("\r", ""), r.customer_id, float(r.amount), r.year_month) for r in lines} == {("7", "two\nlines", "17", 3.0, "2023-12")}
+
+
+def test_unknown_encoding_is_an_error(spark):
+    files = csv_files(spark, [("l/a.csv", "no-such-set", csv_bytes(REQ, []))])
+    with pytest.raises(Exception, match="(?i)no-such-set"):
+        landing.validate_csv_headers(files).collect()

@@ -7,6 +7,9 @@ gives NULL instead of an error.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +23,18 @@ SLASH_DATE_FORMAT = "M/d/yyyy H:mm"
 ISO_DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
 SLASH_DATE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})\z"
 ISO_DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
+DATE_LAYOUTS = (SLASH_DATE_FORMAT, ISO_DATE_FORMAT)
+
+# Further layouts seen in exports, tried after the two accepted ones when dates are repaired.
+REPAIR_LAYOUTS = (
+    *DATE_LAYOUTS,
+    "d/M/yyyy H:mm",
+    "yyyy-MM-ddTHH:mm:ss",
+    "M/d/yyyy H:mm:ss",
+    "yyyy/MM/dd HH:mm",
+    "M/d/yy H:mm",
+)
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -73,16 +88,46 @@ def _iso_ts(c: Column) -> Column:
     )
 
 
-def parse_invoice_ts(c) -> Column:
-    """Invoice date text as a wall-clock ``timestamp_ntz``.
+def layout_ts(c, layout: str) -> Column:
+    """Text in one date layout as a wall-clock ``timestamp_ntz``, or NULL.
 
-    First ``M/d/yyyy H:mm`` (month first), then ``yyyy-MM-dd HH:mm:ss``; NULL if neither
-    matches in full or the fields do not form a real date and time. The fields are read
-    with regular expressions and assembled directly, so no time zone is involved.
-    A value that already is a timestamp passes through unchanged.
+    The text must match in full and be a real date. ``y``, ``M``, ``d``, ``H``, ``m`` and ``s`` stand for
+    digits: a single letter for one or two, several for as many; ``yy`` means 20yy. All other
+    characters stand for themselves. Parts of the time that the layout lacks are 0.
     """
     c = _col(c)
-    return F.coalesce(_slash_ts(c), _iso_ts(c))
+    fast = {SLASH_DATE_FORMAT: _slash_ts, ISO_DATE_FORMAT: _iso_ts}.get(layout)
+    if fast:
+        return fast(c)
+    runs = [m[0] for m in re.finditer(r"([yMdHms])\1*|.", layout)]
+    fields = [run for run in runs if run[0] in "yMdHms"]
+    if sorted({run[0] for run in fields} & set("yMd")) != ["M", "d", "y"] or len({run[0] for run in fields}) != len(fields):
+        raise ValueError(f"a date layout needs a year, a month and a day, and nothing twice: {layout}")
+    digits = lambda run: r"(\d{1,2})" if len(run) == 1 else rf"(\d{{{len(run)}}})"
+    pattern = "^" + "".join(digits(run) if run in fields else re.escape(run) for run in runs) + r"\z"
+
+    def field(letter: str) -> Column:
+        at = next((i for i, run in enumerate(fields, 1) if run[0] == letter), None)
+        if at is None:
+            return F.lit(0)
+        value = F.regexp_extract(c, pattern, at).try_cast("int")
+        return value + 2000 if fields[at - 1] == "yy" else value
+
+    return F.when(c.rlike(pattern), F.try_make_timestamp_ntz(*map(field, "yMdHms")))
+
+
+def parse_invoice_ts(c, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
+    """Invoice date text as a wall-clock ``timestamp_ntz``, by the first of ``layouts`` that reads it.
+
+    By default ``M/d/yyyy H:mm`` (month first), then ``yyyy-MM-dd HH:mm:ss``; see :func:`layout_ts`.
+    The fields are assembled directly, so no time zone is involved.
+    """
+    return F.coalesce(*[layout_ts(c, layout) for layout in layouts])
+
+
+def date_layout_number(c, layouts: Sequence[str]) -> Column:
+    """Which of ``layouts`` reads the text first, counted from 1, or NULL when none does."""
+    return F.coalesce(*[F.when(layout_ts(c, layout).isNotNull(), F.lit(i)) for i, layout in enumerate(layouts, 1)])
 
 
 def date_pattern_name(c) -> Column:

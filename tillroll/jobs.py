@@ -15,9 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import cleaning
-from tillroll.plans import analytics, deliveries, incremental, pipeline, quality, reports
+from tillroll import sinks
+from tillroll.plans import analytics, dates, deliveries, incremental, pipeline, products, quality, reports, returns
 from tillroll.schema import require_rows
-from tillroll.storage import work_dir
+from tillroll.storage import stage, stage_at, work_dir
 from tillroll.sources import landing
 from tillroll.sources.tables import file_manifest, raw_lines, read_table
 
@@ -300,6 +301,10 @@ def read_landing_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.read_landing_workbooks(_landing(spark, tables_dir)[1])
 
 
+def landing_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.landing_column_types(_landing(spark, tables_dir)[0])
+
+
 def ingest_preferred_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.ingest_preferred_source(*_landing(spark, tables_dir))
 
@@ -338,6 +343,46 @@ def landing_batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline.landing_batch_run(spark, csv_files, workbooks, work_dir(spark, "landing_batch_run"), HOME)
 
 
+def landing_full_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the whole job over all landing folders into a fresh output folder."""
+    return pipeline.landing_full_run(spark, *_landing(spark, tables_dir), work_dir(spark, "landing_full_run"), HOME)
+
+
+# ---------------------------------------------------------------- products, returns and repairs
+
+
+def repaired_invoice_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dates.repaired_invoice_dates(raw_lines(spark, tables_dir))
+
+
+def returns_matched_to_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return returns.returns_matched_to_sales(_lines(spark, tables_dir))
+
+
+def mispriced_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.mispriced_lines(_lines(spark, tables_dir))
+
+
+def product_stock_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.product_stock_classes(_lines(spark, tables_dir))
+
+
+def product_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the mapping of delivered codes to product codes, and returns the catalogue built with it."""
+    lines = _lines(spark, tables_dir)
+    codes = stage_at(products.product_codes(lines), f"{work_dir(spark, 'product_master')}/codes")
+    return products.product_master(lines, codes)
+
+
+def delivery_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compares sent with arrived lines per file, and writes the list of files to request again."""
+    controls = read_table(spark, tables_dir, "file_controls")
+    found = deliveries.delivery_reconciliation(raw_lines(spark, tables_dir), file_manifest(spark, tables_dir), controls)
+    found = stage(found, "delivery_reconciliation")
+    sinks.write_csv(deliveries.files_to_request(found), f"{work_dir(spark, 'files_to_request')}/csv", single_file=True)
+    return found
+
+
 # ---------------------------------------------------------------- analytics
 
 
@@ -412,6 +457,13 @@ def merge_product_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read()
 
 
+def merge_customer_country_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Builds the stored country history from early files, merges the rest (twice), returns the periods."""
+    table = incremental.country_history_table(spark, work_dir(spark, "merge_customer_country_history"))
+    incremental.build_and_merge(table, raw_lines(spark, tables_dir), file_manifest(spark, tables_dir), MERGE_CUTOFF)
+    return table.read_derived().select("customer_id", "country", "valid_from", "valid_to")
+
+
 def reload_files_idempotent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads every manifest file, reloads the five earliest, and returns the fact table."""
     raw = raw_lines(spark, tables_dir)

@@ -6,11 +6,14 @@ the price filter's column reads down to the scan. Every report starts from its o
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import line_amount
 from tillroll.functions.parsing import (
+    DATE_LAYOUTS,
     is_return,
     normalize_customer_id,
     parse_invoice_ts,
@@ -21,12 +24,12 @@ from tillroll.functions.parsing import (
 from tillroll.schema import CLEAN_COLUMNS, REQUIRED_COLUMNS, require_columns
 
 
-def typed_columns(raw: DataFrame) -> list[Column]:
+def typed_columns(raw: DataFrame, layouts: Sequence[str] = DATE_LAYOUTS) -> list[Column]:
     """The eleven clean columns as expressions over the raw text columns."""
     # Text is parsed as text; a reader that inferred numbers still yields the same values.
     quantity = parse_quantity(F.col("Quantity").cast("string"))
     price = parse_price(F.col("UnitPrice").cast("string"))
-    ts = parse_invoice_ts(F.col("InvoiceDate"))
+    ts = parse_invoice_ts(F.col("InvoiceDate"), layouts)
     if dict(raw.dtypes).get("InvoiceDate", "string").startswith("timestamp"):
         ts = F.col("InvoiceDate").cast("timestamp_ntz")
     return [
@@ -41,16 +44,17 @@ def typed_columns(raw: DataFrame) -> list[Column]:
     ]
 
 
-def clean_lines(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def clean_lines(raw: DataFrame, keep: tuple[str, ...] = (), layouts: Sequence[str] = DATE_LAYOUTS) -> DataFrame:
     """Type raw text lines into the eleven-column fact table.
 
     Only a price that does not read as a number removes a line; repeated lines,
     unreadable dates and quantities, and zero or negative prices stay. Extra input
-    columns are dropped unless named in ``keep`` (for example ``source_file``).
+    columns are dropped unless named in ``keep`` (for example ``source_file``). Dates are read by
+    the first of ``layouts`` that fits (see :func:`tillroll.functions.parsing.layout_ts`).
     Raises ``ValueError`` naming missing required columns before any data is read.
     """
     require_columns(raw, REQUIRED_COLUMNS)
-    typed = raw.select(*typed_columns(raw), *[F.col(k) for k in keep])
+    typed = raw.select(*typed_columns(raw, layouts), *[F.col(k) for k in keep])
     out = typed.where(F.col("unit_price").isNotNull()).select(
         *[F.col(c) for c in CLEAN_COLUMNS[:8]],
         line_amount("quantity", "unit_price").alias("amount"),

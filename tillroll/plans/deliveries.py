@@ -104,3 +104,30 @@ def file_delivery_report(raw: DataFrame, manifest: DataFrame) -> DataFrame:
         n_clean.alias("n_clean"),
         (n_lines - n_clean).alias("n_dropped"),
     )
+
+
+def delivery_reconciliation(raw: DataFrame, manifest: DataFrame, controls: DataFrame) -> DataFrame:
+    """What senders say they sent against what arrived, for every file name that anyone knows.
+
+    ``status`` is 'not delivered', 'unannounced' (the sender kept no record), 'incomplete', 'surplus'
+    or 'complete'. All delivered lines count, repeated and unreadable ones too.
+    """
+    arrived = raw.groupBy(F.col("source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("n_lines"))
+    listed = manifest.select("file_name", F.lit(True).alias("listed"))
+    files = controls.select("file_name", "lines_sent").join(listed, "file_name", "full").join(arrived, "file_name", "full")
+    counted = files.withColumn("n_lines", F.coalesce("n_lines", F.lit(0)))
+    missing = F.col("lines_sent") - F.col("n_lines")
+    status = (
+        F.when(F.col("listed").isNull() & (F.col("n_lines") == 0), "not delivered")
+        .when(F.col("lines_sent").isNull(), "unannounced")
+        .when(missing > 0, "incomplete")
+        .when(missing < 0, "surplus")
+        .otherwise("complete")
+    )
+    return counted.select("file_name", "lines_sent", "n_lines", missing.alias("lines_missing"), status.alias("status"))
+
+
+def files_to_request(reconciliation: DataFrame) -> DataFrame:
+    """Files of a :func:`delivery_reconciliation` to ask the sender for again, by name."""
+    wanted = reconciliation.where(F.col("status").isin("not delivered", "incomplete"))
+    return wanted.select("file_name", "status", "lines_missing").orderBy("file_name")

@@ -9,6 +9,8 @@ Two patterns, both built on Spark's file sources and dynamic partition overwrite
   buckets. The names of merged files are kept in a ledger beside the data, so merging
   the same files again changes nothing, and each merge is staged and marked ready
   before it touches the table, so a stopped merge is finished (or discarded) by the next.
+  A table can keep a second one that is derived from it, bucket by bucket: the dated history
+  of customers' countries follows from one stored country per customer and moment.
 * **Replace by file** (:func:`load_files`): the clean fact table is partitioned by
   ``source_file``; loading a file overwrites that file's partition only, so a reload
   after a stop leaves no duplicates.
@@ -19,7 +21,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,7 +53,9 @@ class KeyedTable:
 
     ``aggregate`` turns clean lines (with ``source_file``) into one row per key with
     the stored value columns; ``combine`` maps (old, new) value columns of one key to the
-    merged value columns.
+    merged value columns. Rows are dealt to buckets by ``bucket_keys``, by default all keys.
+    ``derive`` maps whole buckets to the rows of a second table, which is kept in step with the
+    first one; see :meth:`read_derived`.
     """
 
     def __init__(
@@ -63,6 +67,8 @@ class KeyedTable:
         aggregate: Callable[[DataFrame], DataFrame],
         combine: Callable[[Column, Column, str], Column],
         n_buckets: int = DEFAULT_BUCKETS,
+        bucket_keys: Sequence[str] | None = None,
+        derive: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -71,11 +77,17 @@ class KeyedTable:
         self.aggregate = aggregate
         self.combine = combine
         self.n_buckets = n_buckets
+        self.bucket_keys = list(bucket_keys or keys)
+        self.derive = derive
 
     @property
     def data_path(self) -> str:
         return f"{self.path}/data"
 
+    @property
+    def derived_path(self) -> str:
+        return f"{self.path}/derived"
+
     @property
     def ledger_path(self) -> str:
         # Spark ignores folders starting with '_' when reading the data folder.
@@ -95,12 +107,16 @@ class KeyedTable:
         return fs.exists(jpath)
 
     def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.n_buckets)).cast("int")
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.bucket_keys]), F.lit(self.n_buckets)).cast("int")
 
     def read(self) -> DataFrame:
         """The stored rows (key and value columns)."""
         return self.spark.read.parquet(self.data_path).select(*self.keys, *self.values)
 
+    def read_derived(self) -> DataFrame:
+        """The rows of the table derived from this one."""
+        return self.spark.read.parquet(self.derived_path).drop("_bucket")
+
     def merged_files(self) -> DataFrame:
         if self._exists(self.ledger_path):
             return self.spark.read.parquet(self.ledger_path)
@@ -112,13 +128,12 @@ class KeyedTable:
         Both steps can be repeated with the same result, which is what makes recovery safe.
         """
         staged = self.spark.read.parquet(f"{pending}/data")
-        (
-            staged.repartition("_bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_bucket")
-            .parquet(self.data_path)
-        )
+        tables = [(staged, self.data_path)]
+        if self.derive:
+            tables.append((self.derive(staged), self.derived_path))
+        for rows, path in tables:
+            writer = rows.repartition("_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy("_bucket").parquet(path)
         # A file recorded twice after a replay is harmless: the ledger is used as a set.
         self.spark.read.parquet(f"{pending}/files").write.mode("append").parquet(self.ledger_path)
 
@@ -223,6 +238,37 @@ def product_dimension_table(spark: SparkSession, path: str, n_buckets: int = DEF
     return KeyedTable(spark, path, ["stock_code"], ["description"], aggregate, _smallest_text, n_buckets)
 
 
+def country_periods(moments: DataFrame) -> DataFrame:
+    """Periods in which a customer kept one country, from its country at each moment.
+
+    Going back to an earlier country starts a new period. ``valid_to`` is where the next one
+    starts, NULL for the last. Other columns of ``moments`` are kept as they are at the start.
+    """
+    by_time = Window.partitionBy("customer_id").orderBy("invoice_ts")
+    changed = ~F.col("country").eqNullSafe(F.lag("country").over(by_time))
+    starts = moments.withColumn("starts", changed).where("starts").drop("starts")
+    return starts.withColumnRenamed("invoice_ts", "valid_from").withColumn(
+        "valid_to", F.lead("valid_from").over(Window.partitionBy("customer_id").orderBy("valid_from"))
+    )
+
+
+def country_history_table(spark: SparkSession, path: str, n_buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
+    """Stored dated history of each known customer's country, in any order of arrival.
+
+    The table holds one country per customer and moment, the first by code point if lines
+    disagree. The periods are derived anew for the buckets of customers with new lines, so late
+    lines can split, join or move earlier periods.
+    """
+
+    def aggregate(lines: DataFrame) -> DataFrame:
+        known = lines.where("customer_id is not null and invoice_ts is not null and country is not null")
+        tidy = known.select("customer_id", "invoice_ts", F.upper(F.trim("country")).alias("country"))
+        return tidy.groupBy("customer_id", "invoice_ts").agg(F.min("country").alias("country"))
+
+    keys = ["customer_id", "invoice_ts"]
+    return KeyedTable(spark, path, keys, ["country"], aggregate, _smallest_text, n_buckets, ["customer_id"], country_periods)
+
+
 def build_and_merge(table: KeyedTable, raw: DataFrame, manifest: DataFrame, cutoff, repeat: bool = True) -> None:
     """Fill ``table`` from files that arrived before ``cutoff``, then merge all other lines.
 
@@ -258,8 +304,12 @@ def load_files(spark: SparkSession, raw: DataFrame, files: DataFrame, table_path
     The fact table is partitioned by ``source_file`` and written with dynamic partition
     overwrite, so only the loaded files' partitions are replaced. Rows are not shuffled
     by file before writing: one large file would otherwise be written by one task.
+
+    Each file also gets one row without any value, not even a price. It makes Spark replace the
+    rows of a file that has no clean line any more; :func:`read_fact_table` leaves it out.
     """
     lines = clean_lines(lines_of_files(raw, files, keep=True), keep=("source_file",))
+    lines = lines.unionByName(files.select("source_file").distinct(), allowMissingColumns=True)
     (
         lines.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -271,7 +321,7 @@ def load_files(spark: SparkSession, raw: DataFrame, files: DataFrame, table_path
 def read_fact_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The fact table written by :func:`load_files`, with ``source_file`` as the last column."""
     schema = T.StructType(CLEAN_SCHEMA.fields + [T.StructField("source_file", T.StringType())])
-    return spark.read.schema(schema).parquet(table_path)
+    return spark.read.schema(schema).parquet(table_path).where(F.col("unit_price").isNotNull())
 
 
 def earliest_files(manifest: DataFrame, n: int) -> DataFrame:

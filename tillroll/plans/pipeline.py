@@ -3,22 +3,31 @@
 ``retail_etl_run`` stages the clean table once as Parquet under the session's shared
 checkpoint folder, so every report reads only the columns it needs from one durable
 copy (an executor lost mid-run costs a task retry, not a recomputation from the raw
-files). Each result is written as its own CSV folder, replacing earlier content, so a
-rerun after a stop part-way leaves the same outputs.
+files). Each result is written as its own CSV folder, replacing earlier content, once all
+are computed; a rerun after a stop part-way leaves the same outputs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import sinks
-from tillroll.functions.money import count_mean_rounded, exact_sum, mean_rounded, percent_half_even
 from tillroll.operators.cleaning import balance_small_input, clean_lines
+from tillroll.operators.ranking import top_k
 from tillroll.plans import reports
 from tillroll.schema import REQUIRED_COLUMNS, require_columns, require_rows
+from tillroll.sources.landing import (
+    chosen_files,
+    folder_of,
+    ingest_preferred_source,
+    read_lines,
+    validate_landing_headers,
+)
 from tillroll.storage import remove_own, stage, stage_at, work_dir
 
 HOME = reports.HOME
@@ -75,105 +84,47 @@ def _answer(q: int, df: DataFrame, value: F.Column) -> DataFrame:
     return df.select(F.lit(q).alias("question"), F.lit(QUESTION_LABELS[q - 1]).alias("label"), value.alias("value"))
 
 
-def _winner(q: int, ranked: DataFrame, value: F.Column) -> DataFrame:
+def _winner(q: int, report: DataFrame, measure: str, keys: list[str], value: F.Column) -> DataFrame:
     """Answer from the first row of a ranking, or 'NULL' when the ranking is empty."""
-    top = ranked.select(value.alias("v"))
+    top = top_k(report, measure, keys, 1).select(value.alias("v"))
     # Aggregating the (at most one) row gives exactly one row, NULL when there is none.
-    one = top.agg(F.first("v").alias("v"))
-    return _answer(q, one, F.coalesce(F.col("v"), F.lit("NULL")))
+    return _answer(q, top.agg(F.first("v").alias("v")), F.coalesce(F.col("v"), F.lit("NULL")))
+
 
+def summarise(found: Mapping[str, DataFrame]) -> DataFrame:
+    """The ten headline answers as (question, label, value) text rows, read from finished reports.
 
-def _top(df: DataFrame, measure: str, keys: list[str], k: int) -> DataFrame:
-    return df.orderBy(F.col(measure).desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in keys]).limit(k)
+    ``found`` maps the names of the reports to their results; see :func:`report_frames`.
+    """
+    # At most five rows, put in the order of their ranking.
+    place = F.struct(F.col("revenue").isNull().alias("last"), (-F.col("revenue")).alias("order"), "country")
+    countries = found["top_foreign_countries"].agg(F.array_sort(F.collect_list(place))["country"].alias("v"))
+    revenue = lambda name: F.concat(_text(name), F.lit(" ("), _money("revenue"), F.lit(")"))
+    share = F.concat(_money("return_pct"), F.lit("% ("), _count("n_return_invoices"), F.lit(" of "), _count("n_invoices"), F.lit(")"))
+    parts = [
+        _answer(1, found["invoice_count"], _count("n_invoices")),
+        _answer(2, found["customer_count"], _count("n_customers")),
+        _answer(3, found["total_revenue"], _money("revenue")),
+        _winner(4, found["products_by_units"], "units", ["stock_code", "description"],
+                F.concat(_text("description"), F.lit(" ("), _count("units"), F.lit(")"))),
+        _winner(5, found["customers_by_spend"], "revenue", ["customer_id"], revenue("customer_id")),
+        _answer(6, countries, F.array_join("v", ", ")),
+        _answer(7, found["average_ticket"], _money("avg_ticket")),
+        _answer(8, found["lines_per_invoice"], F.concat_ws(", ", _count("min_lines"), _count("max_lines"), _money("avg_lines"))),
+        _winner(9, found["months_by_revenue"], "revenue", ["year_month"], revenue("year_month")),
+        _answer(10, found["return_rate"], share),
+    ]
+    return reduce(DataFrame.unionByName, parts).select(F.col("question").cast("int"), "label", "value")
 
 
 def answer_summary(lines: DataFrame, home: str = HOME) -> DataFrame:
-    """The ten headline answers as (question, label, value) text rows.
+    """The ten headline answers over a clean table, without writing any report.
 
-    All ten come from one grouping-sets aggregation over a single scan: per invoice,
-    per customer, per product (code and description), per country and per month. That
-    aggregate is staged once and every answer reads it.
+    The columns that the answers need are stored once, so lines are typed once and each answer
+    then reads two or three columns.
     """
-    q = F.col("quantity")
-    sale = q > 0
-    keys = ["invoice_no", "customer_id", "stock_code", "description", "country", "year_month"]
-    sets = [["invoice_no"], ["customer_id"], ["stock_code", "description"], ["country"], ["year_month"]]
-    foreign = sale & F.col("country").isNotNull() & (F.col("country") != F.lit(home))
-    g = lines.groupingSets(sets, *keys).agg(
-        F.grouping("invoice_no").alias("g_inv"),
-        F.grouping("customer_id").alias("g_cust"),
-        F.grouping("stock_code").alias("g_prod"),
-        F.grouping("country").alias("g_country"),
-        F.grouping("year_month").alias("g_month"),
-        F.count("stock_code").alias("n_lines"),
-        F.max(F.col("is_return").cast("int")).alias("has_return"),
-        F.max(sale.cast("int")).alias("has_sale"),
-        exact_sum(F.when(sale, F.col("amount"))).alias("sales_amount"),
-        F.sum(F.when(sale, q)).alias("units"),
-        F.max(foreign.cast("int")).alias("has_foreign"),
-        exact_sum(F.when(foreign, F.col("amount"))).alias("foreign_amount"),
-    )
-    # Staged once: every answer below reads this aggregate, which holds one row per
-    # invoice, customer, product, country and month rather than one per line.
-    g = stage(g, "answer_summary")
-    per_invoice = g.where(F.col("g_inv") == 0)
-    inv = per_invoice.agg(
-        F.count(F.lit(1)).alias("n_invoices"),
-        F.count_if(F.col("has_return") == 1).alias("n_return"),
-        mean_rounded(F.when(F.col("has_sale") == 1, F.col("sales_amount"))).alias("avg_ticket"),
-        F.min("n_lines").alias("min_lines"),
-        F.max("n_lines").alias("max_lines"),
-        count_mean_rounded("n_lines").alias("avg_lines"),
-    ).withColumn("pct", percent_half_even("n_return", "n_invoices"))
-
-    customers = g.where((F.col("g_cust") == 0) & F.col("customer_id").isNotNull())
-    n_customers = customers.agg(F.count(F.lit(1)).alias("n_customers"))
-    top_customer = _top(
-        customers.where(F.col("has_sale") == 1).select("customer_id", F.col("sales_amount").alias("revenue")),
-        "revenue",
-        ["customer_id"],
-        1,
-    )
-    months = g.where((F.col("g_month") == 0) & (F.col("has_sale") == 1)).select(
-        "year_month", F.col("sales_amount").alias("revenue")
-    )
-    revenue = months.agg(F.sum("revenue").alias("revenue"))
-    top_month = _top(months, "revenue", ["year_month"], 1)
-    products = g.where((F.col("g_prod") == 0) & (F.col("has_sale") == 1)).select("stock_code", "description", "units")
-    top_product = _top(products, "units", ["stock_code", "description"], 1)
-    countries = g.where((F.col("g_country") == 0) & (F.col("has_foreign") == 1)).select(
-        "country", F.col("foreign_amount").alias("revenue")
-    )
-    # At most five rows; numbering them needs no partitioning.
-    top_countries = _top(countries, "revenue", ["country"], 5).withColumn(
-        "i", F.row_number().over(Window.orderBy(F.col("revenue").desc_nulls_last(), F.col("country")))
-    )
-    country_list = top_countries.agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("i", "country"))), lambda s: s["country"]),
-            ", ",
-        ).alias("v")
-    )
-    parts = [
-        _answer(1, inv, _count("n_invoices")),
-        _answer(2, n_customers, _count("n_customers")),
-        _answer(3, revenue, _money("revenue")),
-        _winner(4, top_product, F.concat(_text("description"), F.lit(" ("), _count("units"), F.lit(")"))),
-        _winner(5, top_customer, F.concat(_text("customer_id"), F.lit(" ("), _money("revenue"), F.lit(")"))),
-        _answer(6, country_list, F.coalesce(F.col("v"), F.lit(""))),
-        _answer(7, inv, _money("avg_ticket")),
-        _answer(8, inv, F.concat_ws(", ", _count("min_lines"), _count("max_lines"), _money("avg_lines"))),
-        _winner(9, top_month, F.concat(_text("year_month"), F.lit(" ("), _money("revenue"), F.lit(")"))),
-        _answer(
-            10,
-            inv,
-            F.concat(_money("pct"), F.lit("% ("), _count("n_return"), F.lit(" of "), _count("n_invoices"), F.lit(")")),
-        ),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(F.col("question").cast("int"), "label", "value")
+    unused = ("invoice_ts", "unit_price")
+    return summarise(report_frames(stage(lines.drop(*unused), "answer_summary"), home))
 
 
 def summary_lines(summary: DataFrame) -> DataFrame:
@@ -229,54 +180,63 @@ def retail_etl_run(
     the summary's ten answer lines.
     """
     require_columns(raw, REQUIRED_COLUMNS)
+    written, _ = publish(spark, clean_lines(balance_small_input(raw)), out_dir, home, single_file, parallel_jobs)
+    return spark.createDataFrame(list(written.items()), "output string, n_rows bigint")
+
+
+def publish(
+    spark: SparkSession, lines: DataFrame, out_dir: str, home: str = HOME, single_file: bool = False, parallel_jobs: int = 4
+) -> tuple[dict[str, int], list[Row]]:
+    """Write the twelve reports and the summary over clean ``lines``; all of them or none.
+
+    Every answer is computed once and kept by Spark until it is written. Nothing is written
+    before all are complete, so a job that fails leaves earlier outputs as they were. Returns
+    the rows written per output and the rows of the summary.
+    """
+    out = out_dir.rstrip("/")
     staged_path = work_dir(spark, "clean_lines")
+    frames: dict[str, DataFrame] = {}
     try:
-        lines = stage_at(clean_lines(balance_small_input(raw)), staged_path)
-        require_rows(lines)
-        _write_outputs(spark, lines, out_dir, home, single_file, parallel_jobs)
+        frames = {name: df.persist() for name, df in report_frames(require_rows(stage_at(lines, staged_path)), home).items()}
+        # The reports are independent Spark jobs over the staged table; submitting them from
+        # a few threads lets the scheduler overlap small jobs instead of running them back to back.
+        with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+            written = dict(zip(frames, pool.map(DataFrame.count, frames.values()), strict=True))
+            answers = summarise(frames).collect()
+            writes = [pool.submit(sinks.write_csv, df, f"{out}/{name}", single_file) for name, df in frames.items()]
+            summary = spark.createDataFrame(answers, "question int, label string, value string")
+            writes.append(pool.submit(sinks.write_text_lines, spark, summary_lines(summary), f"{out}/summary"))
+            for w in writes:
+                w.result()
     finally:
+        for df in frames.values():
+            df.unpersist()
         # The staged table was made by this run and is no longer needed.
         remove_own(spark, staged_path)
-    return _output_counts(spark, out_dir)
+    return {**written, "summary": len(answers)}, answers
 
 
-def _write_outputs(
-    spark: SparkSession, lines: DataFrame, out_dir: str, home: str, single_file: bool, parallel_jobs: int
-) -> None:
-    out = out_dir.rstrip("/")
-    # The reports are independent Spark jobs over the staged table; submitting them from
-    # a few threads lets the scheduler overlap small jobs instead of running them back to back.
-    frames = report_frames(lines, home)
-    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
-        writes = [
-            pool.submit(sinks.write_csv, df, f"{out}/{name}", single_file) for name, df in frames.items()
-        ]
-        writes.append(pool.submit(write_summary, answer_summary(lines, home), f"{out}/summary"))
-        for w in writes:
-            w.result()
-
-
-def _output_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Rows written per output folder (headers excluded) and the summary's answer lines."""
-    out = out_dir.rstrip("/")
-    # One read of every written folder counts the data records of each (headers are
-    # skipped per file); a folder with no record still gets its row through the join.
-    written = sinks.read_csv_text(spark, [f"{out}/{name}" for name in REPORT_OUTPUTS]).select(
-        F.regexp_extract(F.input_file_name(), r"/([^/]+)/[^/]+$", 1).alias("output")
-    )
-    counts = written.groupBy("output").agg(F.count(F.lit(1)).alias("n_rows"))
-    names = spark.createDataFrame([(n,) for n in REPORT_OUTPUTS], "output string")
-    per_folder = names.join(counts, on="output", how="left").select(
-        "output", F.coalesce(F.col("n_rows"), F.lit(0)).alias("n_rows")
-    )
-    summary_rows = (
-        sinks.read_text_lines(spark, f"{out}/summary")
-        .where(F.col("line_no") > 3)
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-        .select(F.lit("summary").alias("output"), "n_rows")
-    )
-    result = per_folder.unionByName(summary_rows)
-    return result.select("output", F.col("n_rows").cast("bigint"))
+def landing_full_run(
+    spark: SparkSession, csv_files: DataFrame, workbooks: DataFrame, out_dir: str, home: str = HOME, strict: bool = False
+) -> DataFrame:
+    """Run the whole job over all landing folders as one data set.
+
+    The header of every chosen file (a folder's workbook, else its CSV) is checked before lines
+    are read. Files that lack a column add no lines and are listed in the result; with
+    ``strict`` they stop the job with a ``ValueError`` naming them. The job also fails when no
+    clean line is left, and a failed job writes nothing. Returns (kind, name, value): the ten
+    answers by question number, and the missing columns of each rejected file by path.
+    """
+    chosen_books, chosen_csv = chosen_files(csv_files, workbooks)
+    checks = stage(validate_landing_headers(chosen_csv, chosen_books), "header-checks")
+    rejected = checks.where(~F.col("valid"))
+    if strict:
+        named = [f"{r.path} lacks {r.missing}" for r in rejected.orderBy("path").limit(20).collect()]
+        if named:
+            raise ValueError("files with missing columns: " + "; ".join(named))
+    _, answers = publish(spark, clean_lines(ingest_preferred_source(csv_files, workbooks)), out_dir, home)
+    found = spark.createDataFrame([("answer", str(r.question), r.value) for r in answers], "kind string, name string, value string")
+    return found.unionAll(rejected.select(F.lit("rejected"), "path", "missing"))
 
 
 def run_pipeline(
@@ -286,12 +246,15 @@ def run_pipeline(
     encoding: str = "UTF-8",
     home: str = HOME,
     single_file: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read invoice line exports under ``source`` (workbooks preferred per folder, else
-    CSV in ``encoding``), then run :func:`retail_etl_run` into ``out_dir``."""
-    from tillroll.sources.landing import read_lines
+    CSV in ``encoding``), then run :func:`retail_etl_run` into ``out_dir``.
 
-    return retail_etl_run(spark, read_lines(spark, source, encoding), out_dir, home, single_file)
+    Without ``multi_line`` large CSV files are split across tasks; use it where no field holds
+    a line break.
+    """
+    return retail_etl_run(spark, read_lines(spark, source, encoding, multi_line), out_dir, home, single_file)
 
 
 def publish_report_csv(
@@ -315,23 +278,18 @@ def landing_batch_run(
     row are written under its own ``batch=`` folder of ``out_dir`` with dynamic partition
     overwrite, so rerunning a folder replaces only that folder's output.
     """
-    from tillroll.sources.landing import (
-        chosen_files,
-        folder_of,
-        ingest_preferred_source,
-        validate_csv_headers,
-        validate_workbook_headers,
-    )
-
     wb, csv_only = chosen_files(csv_files, workbooks)
-    checks = validate_workbook_headers(wb).unionByName(validate_csv_headers(csv_only))
+    checks = validate_landing_headers(csv_only, wb)
     per_folder = checks.groupBy(folder_of("path").alias("batch")).agg(F.bool_and("valid").alias("valid"))
 
     lines = clean_lines(ingest_preferred_source(csv_files, workbooks), keep=("batch",))
     out = out_dir.rstrip("/")
     staged = stage(lines, "landing_batch_lines")
+    # A folder without clean lines gets one empty row, so that lines of an earlier run are replaced.
+    silent = per_folder.select("batch").join(staged.select("batch").distinct(), "batch", "left_anti")
     (
-        staged.write.mode("overwrite")
+        staged.unionByName(silent, allowMissingColumns=True)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch")
         .parquet(f"{out}/clean_lines")
