@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from tillroll.llm import near_join
 
 
@@ -20,8 +22,10 @@ def all_pairs(rows: list[tuple[int, str]], width: int, percent: int) -> dict[int
     return lowest
 
 
-def test_crowded_texts_and_widespread_passages(spark):
+@pytest.mark.parametrize("few", [20, 1000])
+def test_crowded_texts_and_widespread_passages(spark, monkeypatch, few):
     """Made-up texts: one text edited more and less, and one passage inside otherwise different texts."""
+    monkeypatch.setattr(near_join, "FEW", few)
     rng = random.Random(5)
     word = lambda: f"w{rng.randrange(10**6)}"
     base, passage = [word() for _ in range(120)], [word() for _ in range(60)]
@@ -35,6 +39,6 @@ def test_crowded_texts_and_widespread_passages(spark):
         texts.append([*text, word()])
     rows = [(i, " ".join(text)) for i, text in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    for width, percent in ((4, 85), (5, 80)):
+    for width, percent in ((4, 85), (5, 80), (2, 60)):
         found = near_join.link_documents(docs, width, percent).collect()
         assert {r.doc_id: r.component_id for r in found} == all_pairs(rows, width, percent)

@@ -3,6 +3,7 @@
 A text is the set of hashes of its shingles, sorted so that shingles common in many texts come
 last. Two sets that are similar enough must share one of their first few hashes, their prefixes,
 so only such pairs are compared, and texts are not compared for a widespread passage alone.
+Marks that count hashes per bucket rule out most pairs that share a rare shingle by chance.
 Prefixes that would cost too many comparisons, because many different texts share a hash, are
 lengthened, and then several neighbouring hashes in a row must be shared at once. Texts found
 to be linked are merged before the next comparison, so large groups never become all their pairs.
@@ -11,24 +12,28 @@ to be linked are merged before the next comparison, so large groups never become
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.worker import text_slices
 from tillroll.runtime import ship_package_code
-from tillroll.storage import stage
+from tillroll.storage import remove_own, stage, stage_at, work_dir
 
 #: Up to so many texts with one key are compared directly; beyond, prefixes are lengthened.
-FEW = 32
+FEW = 1024
 #: So many of the most common shingles are sorted last. Another number changes the cost, not the result.
 COMMON = 1 << 18
-#: So many neighbouring hashes form one key of a lengthened prefix.
+#: So many neighbouring hashes at most form one key of a lengthened prefix.
 RUN = 4
+#: Columns that tell apart most texts that share a shingle but little else; see ``odd_buckets``.
+MARKS = ("mark0", "mark1", "mark2", "mark3")
 #: Bytes of text that are hashed in one go.
 SLICE = 1 << 18
 _BLANK = np.zeros(256, bool)
@@ -139,6 +144,17 @@ def common_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray
     return top["key"].to_numpy().view(np.uint64), np.minimum(ranks, np.uint64(31 << 58))
 
 
+def odd_buckets(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which of 256 buckets hold an odd number of a text's hashes, as bits of four numbers per text.
+
+    Two texts differ in at least as many hashes as they do in such bits.
+    """
+    texts = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+    buckets = texts * 256 + (_mix(hashes) >> np.uint64(56)).astype(np.intp)
+    odd = np.bincount(buckets, minlength=len(ends) * 256).reshape(-1, 256) & 1
+    return np.packbits(odd.astype(bool), axis=1).view(np.int64)
+
+
 def prefix(hashes: np.ndarray, percent: int) -> np.ndarray:
     """The hashes of which a set shares one with every set that is ``percent`` similar."""
     size = len(hashes)
@@ -146,17 +162,19 @@ def prefix(hashes: np.ndarray, percent: int) -> np.ndarray:
 
 
 def long_prefix(hashes: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of ``RUN`` neighbouring hashes each, one of which every similar set shares.
+    """Keys of a few neighbouring hashes each, one of which every similar set shares.
 
     Keys are taken in the order of their first hashes, so those with rare shingles come first.
-    A hash that one set lacks spoils up to RUN keys, and one that it has in addition RUN - 1.
-    Similar sets have few enough of both to leave a key in common, unless they are tiny. Tiny
-    sets, and those just large enough to be similar to one, have their plain prefix as well.
+    A hash that one set lacks spoils as many keys as they have hashes, and one that it has in
+    addition one less. Similar sets have few enough of both to leave a key in common, unless they
+    are tiny; the less similar sets may be, the shorter the keys. Tiny sets, and those just large
+    enough to be similar to one, have their plain prefix as well.
     """
     size, gap = len(hashes), 100 - percent
-    spoilt = max(RUN * gap * size // 100, (RUN - 1) * gap * size // percent)
-    keys = _runs(hashes, RUN)[: spoilt + 1] if spoilt + 1 <= size - RUN + 1 else hashes[:0]
-    least = next(n for n in range(RUN, 10_000) if max(RUN * gap * n // 100, (RUN - 1) * gap * n // percent) <= n - RUN)
+    run = min(RUN, 99 // max(gap, 1))
+    spoilt = lambda n: max(run * gap * n // 100, (run - 1) * gap * n // percent)
+    keys = _runs(hashes, run)[: spoilt(size) + 1] if spoilt(size) + 1 <= size - run + 1 else hashes[:0]
+    least = next(n for n in count(run) if spoilt(n) <= n - run)
     tiny = size * percent <= least * 100 + 100
     return np.concatenate([keys, _mix(prefix(hashes, percent))]) if tiny else keys
 
@@ -181,7 +199,7 @@ def most_in_common(sizes: list[np.ndarray], keys: list[pa.ListArray]) -> np.ndar
 def _sets(docs: DataFrame, width: int, percent: int, kind: str, common: Broadcast) -> DataFrame:
     """``id``, ``size``, two checksums and ``keys`` (all hashes, or one of the prefixes) of each text."""
     cut = {"all": lambda h, _: h, "short": prefix, "long": long_prefix}[kind]
-    names = ["id", "size", "sum", "mixed", "keys"]
+    names = ["id", "size", "sum", "mixed", *MARKS, "keys"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         likely = np.zeros(16 * COMMON, bool)
@@ -193,12 +211,13 @@ def _sets(docs: DataFrame, width: int, percent: int, kind: str, common: Broadcas
                 sizes = np.diff(ends, prepend=0)
                 totals = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(h)]) for h in (hashes, _mix(hashes))]
                 sums = [(t[ends] - t[ends - sizes]).view(np.int64) for t in totals]
+                marks = odd_buckets(hashes, ends).T
                 keys = [cut(s, percent).view(np.int64) for s in np.split(hashes, ends[:-1])]
                 stops = np.cumsum([0, *map(len, keys)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(stops), pa.array(np.concatenate(keys)))
-                yield pa.RecordBatch.from_arrays([batch.column(0)[start:stop], *map(pa.array, (sizes, *sums)), lists], names)
+                yield pa.RecordBatch.from_arrays([batch.column(0)[start:stop], *map(pa.array, (sizes, *sums, *marks)), lists], names)
 
-    return docs.mapInArrow(run, "id long, size long, sum long, mixed long, keys array<long>")
+    return docs.mapInArrow(run, ", ".join(f"{name} long" for name in names[:-1]) + ", keys array<long>")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -261,15 +280,18 @@ class _Join:
                     most = most_in_common(sizes, [part.column(f"{e}_keys") for e in ("a", "b")])
                     yield part.select(["a", "b"]).filter(pa.array(100 * most >= percent * (sum(sizes) - most)))
 
-        near = stage(self._with_keys(pairs, self.sets).mapInArrow(promising, "a long, b long"), "near-pairs")
+        spark, own = pairs.sparkSession, work_dir(pairs.sparkSession, "compared-texts")
+        near = stage_at(self._with_keys(pairs, self.sets).mapInArrow(promising, "a long, b long"), f"{own}/pairs")
         if self.groups is None:
             self.groups = near.select(F.col("a").alias("id"), F.col("b").alias("group")).limit(0)
         if near.isEmpty():
             return
-        wanted = stage(near.select(F.col("a").alias("id")).unionAll(near.select("b")).distinct(), "near-texts")
-        whole = stage(_sets(self.texts.join(wanted, "id").select("id", "text"), self.width, self.percent, "all", self.common), "whole-sets")
+        wanted = stage_at(near.select(F.col("a").alias("id")).unionAll(near.select("b")).distinct(), f"{own}/texts")
+        whole = _sets(self.texts.join(wanted, "id").select("id", "text"), self.width, self.percent, "all", self.common)
+        whole = stage_at(whole, f"{own}/sets")
         same = self._with_keys(near, whole).where(self._enough(F.size(F.array_intersect("a_keys", "b_keys"))))
         found = stage(same.select("a", "b"), "found-links")
+        remove_own(spark, own)
         if not found.isEmpty():
             self._merge(found)
 
@@ -307,9 +329,16 @@ class _Join:
         split = left.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
         left = stage(left.join(split.select("key"), "key"), "open-keys")
         direct = left if few is None else left.where(F.col("n") <= few)
-        a, b = (direct.select("key", *(F.col(c).alias(f"{e}_{c}") for c in ("id", "size", "place", "group"))) for e in ("a", "b"))
-        most = F.least(F.col("a_size") - F.col("a_place"), F.col("b_size") - F.col("b_place"))
-        cross = a.join(b, "key").where("a_id < b_id and a_group != b_group").where(self._enough(most))
+        # Two texts with the same key before this one have met there, so long runs of common keys make one pair.
+        before = F.lag("key").over(Window.partitionBy("id").orderBy("place", "key"))
+        direct = direct.withColumn("before", before)
+        direct = direct.join(self.sets.select("id", *MARKS), "id")
+        a, b = (direct.select("key", *(F.col(c).alias(f"{e}_{c}") for c in ("id", "size", "place", "group", "before", *MARKS))) for e in ("a", "b"))
+        unlike = reduce(Column.__add__, (F.bit_count(F.col(f"a_{m}").bitwiseXOR(F.col(f"b_{m}"))) for m in MARKS))
+        most = F.least(
+            F.col("a_size") - F.col("a_place"), F.col("b_size") - F.col("b_place"), F.floor((F.col("a_size") + F.col("b_size") - unlike) / 2)
+        )
+        cross = a.join(b, "key").where("a_id < b_id and a_group != b_group and not coalesce(a_before = b_before, false)").where(self._enough(most))
         self.compare(cross.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct())
         crowded = left.where(F.col("n") > few) if few is not None else left.limit(0)
         return crowded.groupBy("id").agg(F.min("place").alias("place"))
@@ -333,9 +362,9 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     every = stage(_sets(docs, width, percent, "short", common), "shingle-sets")
     same = ["size", "sum", "mixed"]
     usable = every.where("size > 0 and id is not null")
-    distinct = stage(usable.groupBy(*same).agg(F.min("id").alias("id"), F.first("keys").alias("keys")), "distinct-sets")
+    distinct = stage(usable.groupBy(*same).agg(F.min("id").alias("id"), *(F.first(c).alias(c) for c in (*MARKS, "keys"))), "distinct-sets")
     copies = distinct.select(*same, F.col("id").alias("first"))
-    joined = _Join(docs.withColumnRenamed("doc_id", "id"), distinct.select("id", "size", "keys"), width, percent, common)
+    joined = _Join(docs.withColumnRenamed("doc_id", "id"), distinct.select("id", "size", *MARKS, "keys"), width, percent, common)
     crowded = stage(joined.pass_over(joined.sets, FEW), "crowded-texts")
     if not crowded.isEmpty():
         longer = _sets(joined.texts.join(crowded, "id").select("id", "text"), width, percent, "long", common)
