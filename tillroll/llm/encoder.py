@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -44,12 +45,13 @@ class WordEncoder:
         wide = "  " in text or "\n " in text or " \n" in text or any(s in text for s in self.special)
         return not wide and not _RARE_SPACE.search(text)
 
-    def _learn(self, words: set[str]) -> None:
-        """Keep the ids of ``words``, which stand for themselves with a space before them."""
-        new = words.difference(self.words)
+    def _learn(self, texts: list[list[str]]) -> None:
+        """Keep the ids of all words of ``texts``, which stand for themselves with a space before them."""
+        # Nearly all words are known, so they are looked up one by one rather than gathered first.
+        new = set(filterfalse(self.words.__contains__, chain.from_iterable(texts)))
         if len(self.words) + len(new) > KEPT_WORDS:
             self.words.clear()
-            new = words
+            new = set(chain.from_iterable(texts))
         cut = {word: parts for word in new if len(parts := _SURE_CUT.split(word)) > 1}
         stems = new.difference(cut).union(parts[0] for parts in cut.values()).difference(self.words)
         tails = list({part for parts in cut.values() for part in parts[1:]})
@@ -63,7 +65,7 @@ class WordEncoder:
         first = self._ids([words[0] if words else text or "" for words, text in zip(rest, texts, strict=True)])
         for words in rest:
             del words[:1]
-        self._learn(set().union(*rest))
+        self._learn(rest)
         of = self.words.__getitem__
         return [np.frombuffer(ids + b"".join(map(of, words)), np.uint32) for ids, words in zip(first, rest, strict=True)]
 
