@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.worker import unused_name
 from tillroll.storage import stage
 
 
@@ -16,15 +17,16 @@ def number_rows(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     turns that into a place in the whole table. Rows that tie in ``order`` get numbers in any
     order. They are spread over partitions, so a value that many rows share is no hot spot.
     """
-    ranged = df.withColumn("_tie", F.monotonically_increasing_id()).repartitionByRange(*order, F.col("_tie"))
+    tie, at, part, before = (unused_name(c, [*df.columns, name]) for c in ("_tie", "_at", "_part", "_before"))
+    ranged = df.withColumn(tie, F.monotonically_increasing_id()).repartitionByRange(*order, F.col(tie))
     placed = stage(
-        ranged.sortWithinPartitions(*order, F.col("_tie")).drop("_tie").withColumn("_at", F.monotonically_increasing_id()),
+        ranged.sortWithinPartitions(*order, F.col(tie)).drop(tie).withColumn(at, F.monotonically_increasing_id()),
         "row-numbers",
     )
-    part = F.shiftright("_at", 33)
-    sizes = placed.groupBy(part.alias("_part")).agg(F.count("*").alias("_rows"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
-    numbered = placed.withColumn("_part", part).join(F.broadcast(offsets), "_part")
-    place = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
-    return numbered.withColumn(name, F.col("_before") + place).drop("_part", "_at", "_before")
+    number = F.shiftright(at, 33)
+    sizes = placed.groupBy(number.alias(part)).agg(F.count("*").alias("rows"))
+    earlier = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(part, F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias(before))
+    numbered = placed.withColumn(part, number).join(F.broadcast(offsets), part)
+    place = F.col(at).bitwiseAND(F.lit((1 << 33) - 1))
+    return numbered.withColumn(name, F.col(before) + place).drop(part, at, before)
