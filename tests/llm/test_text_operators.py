@@ -108,3 +108,24 @@ def test_blank_transcripts_have_no_turns():
     even = chat.RoleModel(*(np.ones(s) for s in (6, (6, 6), (6, 5), (6, 4))))
     assert even.turns(None) == even.turns(" \n") == []
     assert "".join(t for _, t in even.turns("some\nlines")).replace("\n", "") == "somelines"
+
+
+def test_toxicity_scores_do_not_rise_with_length():
+    # Made up for the test: "slur" and words that begin with it are toxic, and rare in clean texts.
+    rng = np.random.default_rng(5)
+    texts = [list(rng.choice(WORDS, rng.integers(30, 400))) for _ in range(400)]
+    for i, words in enumerate(texts):
+        for at in range(0, len(words), 25) if i % 4 == 0 else ():
+            words[at] = f"slur{rng.integers(9)}"
+    model = toxicity.train([" ".join(t) for t in texts], [i % 4 == 0 for i in range(400)])
+    score = lambda words: model.score(model.tag([" ".join(words)]))[0]
+    for size in (100, 10_000, 100_000):
+        clean = list(rng.choice([*WORDS, "new", "other"], size))
+        assert score(clean) < 0.1
+        assert abs(score([*clean, "unknown"]) - score(clean)) < 0.01
+        if size > 1000:  # a stray word now and then
+            clean[::8000] = ["slur1"] * len(clean[::8000])
+            assert score(clean) < 0.5
+    spread = list(rng.choice(WORDS, 100_000))
+    spread[::25] = ["slur2"] * 4000
+    assert score(spread) > 0.5

@@ -6,8 +6,10 @@ first: a word is toxic if it, or what it begins with, stands behind many differe
 toxic documents and hardly any in clean ones. Counting what stands before, not how often it
 occurs, keeps copied documents from making all their words look toxic.
 
-Forward-backward gives each word's probability of being toxic. Their sum and maximum over the
-whole text give the document's score; words over one half are its offending spans.
+Forward-backward gives each word's probability of being toxic. The stretches of the text with
+most toxic words give the document's score. The more stretches a text has, the likelier one looks
+toxic by accident, so its odds are divided by their number: the score doesn't rise with the length
+of a text. Words over one half are its offending spans.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from tillroll.runtime import ship_package_code
 #: Words are handled in runs of so many, in step for all runs. What lies before and after a run is carried into it.
 RUN = 64
 KEPT_WORDS = 500_000
+#: A document is judged by its worst stretches of so many words.
+STRETCHES = (32, 256)
 WORD = re.compile(r"\S+")
 
 
@@ -108,9 +112,20 @@ def marginals(
     return toxic.T, moved
 
 
+def worst_stretches(probability: np.ndarray) -> list[float]:
+    """What a text's score is made of, to be weighed and summed up.
+
+    A 1, the most toxic words expected in any stretch of each of the ``STRETCHES``, and less for
+    the number of stretches, all but the first as logarithms.
+    """
+    total = np.concatenate([np.zeros(1), np.cumsum(probability)])
+    most = [(total[size:] - total[:-size]).max() if size < len(total) else total[-1] for size in STRETCHES]
+    return [1.0, *np.log1p(most), -np.log(max(len(probability) / STRETCHES[-1], 1))]
+
+
 @dataclass
 class ToxicityModel:
-    """Weights of features and moves, and of the document score (bias, sum, maximum)."""
+    """Weights of features and moves, and of the document score (see ``worst_stretches``)."""
 
     weights: dict[str, float]
     bias: float
@@ -134,18 +149,12 @@ class ToxicityModel:
             return [np.zeros(0)] * len(texts)
         values = np.fromiter((e for words in split for e in map(self.words.__getitem__, words)), float, int(lengths.sum()))
         rows, row, column = in_runs(values, lengths, -30.0)
-        probability = np.full(rows.shape, 1e-9)
-        runs = -(-lengths // RUN)
-        text = np.repeat(np.arange(len(runs)), runs)
-        found = np.bincount(text[rows.max(axis=1) > self.bias + 1e-6], minlength=len(runs)) > 0
-        suspect = found[text]  # all words of the other texts have near-zero marginals
-        if suspect.any():
-            probability[suspect] = marginals(rows[suspect], self.moves, *messages(rows[suspect], self.moves, runs[found]))[0]
+        probability = marginals(rows, self.moves, *messages(rows, self.moves, -(-lengths // RUN)))[0]
         return np.split(probability[row, column], np.cumsum(lengths)[:-1])
 
     def score(self, tagged: list[np.ndarray]) -> np.ndarray:
         """Document scores from 0 to 1; a text without words gets that of a clean one."""
-        seen = np.array([(1.0, np.log1p(p.sum()), p.max()) if len(p) else (1.0, 0.0, 0.0) for p in tagged]).reshape(-1, 3)
+        seen = np.array([worst_stretches(p) for p in tagged]).reshape(-1, len(self.document))
         return 1 / (1 + np.exp(-np.clip(seen @ self.document, -30, 30)))
 
 
@@ -172,7 +181,7 @@ def train(texts: list[str], toxic: list[bool], steps: int = 120, least: int = 6,
     rate = float(np.mean(toxic)) if len(toxic) else 0.0
     if rate in (0.0, 1.0):
         odds = np.log((rate + 1e-6) / (1 - rate + 1e-6))
-        return ToxicityModel({}, -10.0, np.zeros((2, 2)), np.array([odds, 0.0, 0.0]))
+        return ToxicityModel({}, -10.0, np.zeros((2, 2)), np.array([odds, 0.0, 0.0, 0.0]))
     words: dict[str, int] = {}
     coded = [np.array([words.setdefault(w, len(words)) for w in t.split()], np.int64) for t in texts]
     lengths, tokens = np.array([len(c) for c in coded], np.int64), np.concatenate(coded)
@@ -213,14 +222,16 @@ def train(texts: list[str], toxic: list[bool], steps: int = 120, least: int = 6,
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         theta -= 0.2 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     weights = {f: float(theta[i]) for f, i in number.items()}
-    model = ToxicityModel(weights, float(theta[-5]), theta[-4:].reshape(2, 2).copy(), np.zeros(3))
+    model = ToxicityModel(weights, float(theta[-5]), theta[-4:].reshape(2, 2).copy(), np.array([0.0, 0.0, 0.0, 1.0]))
 
     tagged = [p for i in range(0, len(texts), 500) for p in model.tag(texts[i : i + 500])]
-    seen = np.array([(1.0, np.log1p(p.sum()), p.max(initial=0)) for p in tagged])
+    seen = np.array([worst_stretches(p) for p in tagged])
+    learned = slice(3)  # the number of stretches has a fixed weight
     for _ in range(30):  # Newton's method for a logistic score
         p = 1 / (1 + np.exp(-np.clip(seen @ model.document, -30, 30)))
-        curve = (seen * (p * (1 - p))[:, None]).T @ seen + 1e-2 * np.eye(3)
-        model.document = model.document + np.linalg.solve(curve, seen.T @ (np.array(toxic) - p) - 1e-2 * model.document)
+        curve = (seen[:, learned].T * (p * (1 - p))) @ seen[:, learned] + 1e-2 * np.eye(3)
+        slope = seen[:, learned].T @ (np.array(toxic) - p) - 1e-2 * model.document[learned]
+        model.document[learned] += np.linalg.solve(curve, slope)
     model.words.clear()
     return model
 
