@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import cleaning
 from tillroll import sinks
-from tillroll.plans import analytics, dates, deliveries, incremental, pipeline, products, quality, reports, returns
+from tillroll.plans import analytics, customers, dates, deliveries, incremental, pipeline, products, quality, reports, returns
 from tillroll.schema import require_rows
 from tillroll.storage import stage, stage_at, work_dir
 from tillroll.sources import landing
@@ -430,6 +430,15 @@ def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.monthly_revenue_forecast(_lines(spark, tables_dir))
 
 
+def customer_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_recommendations(_lines(spark, tables_dir))
+
+
+def customer_repurchase_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saves the model and its quality in a fresh folder and returns each customer's score."""
+    return customers.customer_repurchase(_lines(spark, tables_dir), work_dir(spark, "customer_repurchase_model"))
+
+
 # ---------------------------------------------------------------- incremental tables
 
 # Files that arrived before this moment form the initial load of the merge jobs.
