@@ -88,6 +88,19 @@ def test_stock_classes(spark):
     assert found == {"A": (80.0, "A", 0.0, "X"), "B": (16.0, "B", 1.732051, "Z"), "C": (4.0, "C", None, "Z"), "D": (-4.0, "C", 1.732051, "Z")}
 
 
+def test_causes_of_revenue_change(spark):
+    rows = [
+        ("1", "a", "", "2", "1/1/2023 9:00", "1.25", "1"), ("2", " A", "", "2", "1/1/2023 9:00", "1.26", "1"), ("3", "A", "", "6", "1/1/2024 9:00", "2", "1"),
+        ("4", "N", "", "3", "1/1/2024 9:00", "2", "1"), ("5", "D", "", "3", "1/1/2023 9:00", "2", "1"), ("6", "D", "", "-1", "1/1/2024 9:00", "2", "1"),
+        ("7", "H", "", "2", "1/1/2023 9:00", "0.005", "1"), ("7", "H", "", "2", "1/1/2023 9:00", "0", "1"), ("8", "H", "", "2", "1/1/2024 9:00", "1", "1"),
+        ("9", "X", "", "1", "x", "1", "1"), ("9", "X", "", "1", "1/1/2022 9:00", "1", "1"), ("9", None, "", "1", "1/1/2024 9:00", "1", "1"),
+    ]
+    found = products.revenue_change_causes(clean_lines(raw_lines(spark, rows)))
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("A", 4, 6, 5.02, 12.0, 2.51, 4.47), ("D", 3, 0, 6.0, 0.0, -6.0, 0.0), ("H", 4, 2, 0.01, 2.0, -0.01, 2.0), ("N", 0, 3, 0.0, 6.0, 6.0, 0.0),
+    ]
+
+
 def test_reconciled_deliveries(spark):
     raw = spark.createDataFrame([(f,) for f, n in (("ok", 2), ("cut", 1), ("more", 3), ("quiet", 1), ("stray", 1)) for _ in range(n)], "source_file string")
     manifest = spark.createDataFrame([(f,) for f in ("ok", "cut", "more", "quiet", "empty")], "file_name string")

@@ -367,6 +367,10 @@ def product_stock_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products.product_stock_classes(_lines(spark, tables_dir))
 
 
+def revenue_change_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.revenue_change_causes(_lines(spark, tables_dir))
+
+
 def product_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the mapping of delivered codes to product codes, and returns the catalogue built with it."""
     lines = _lines(spark, tables_dir)

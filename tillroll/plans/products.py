@@ -118,3 +118,33 @@ def product_stock_classes(lines: DataFrame) -> DataFrame:
         "variation",
         F.when(F.col("variation") <= 0.5, "X").when(F.col("variation") <= 1, "Y").otherwise("Z").alias("demand_class"),
     )
+
+
+def revenue_change_causes(lines: DataFrame, before: int = 2023, after: int = 2024) -> DataFrame:
+    """Per product, how much of its change in revenue between two years came from units and from price.
+
+    ``volume_effect`` is what the change in units would have brought at the earlier mean price, to the
+    nearest cent; the price made the rest. A product without an earlier sale has no price effect.
+    """
+    year = F.year("invoice_ts")
+    sold = sales(lines).where(year.isin(before, after) & F.col("stock_code").isNotNull())
+    of = lambda which, c: F.when(F.col("year") == which, F.col(c))
+    yearly = sold.groupBy("stock_code", year.alias("year")).agg(F.sum("quantity").alias("units"), exact_sum("amount").alias("revenue"))
+    yearly = stage(yearly, "yearly-sales")
+    named = yearly.join(product_codes(yearly).where("product_code is not null"), "stock_code")
+    zero = F.lit(0)
+    both = named.groupBy("product_code").agg(*(
+        F.coalesce(F.sum(of(which, c)), zero).alias(f"{c}_{name}") for c in ("units", "revenue") for name, which in (("before", before), ("after", after))
+    ))
+    # In whole cents, so that halves are rounded exactly.
+    whole = lambda c: c.cast("decimal(18,0)")
+    change = whole(F.col("units_after") - F.col("units_before")) * whole(F.col("revenue_before") * 100)
+    counted = both.withColumn("change", change).withColumn("units", whole(F.col("units_before")))
+    cents = F.signum("change").cast("long") * F.expr("(2 * abs(change) + units) div nullif(2 * units, 0)")
+    volume = F.coalesce((cents.cast("decimal(18,0)") / 100).cast("decimal(20,2)"), F.col("revenue_after"))
+    price = F.col("revenue_after") - F.col("revenue_before") - F.col("volume")
+    return counted.withColumn("volume", volume).select(
+        "product_code", "units_before", "units_after",
+        *(F.col(c).cast("double").alias(c) for c in ("revenue_before", "revenue_after")),
+        F.col("volume").cast("double").alias("volume_effect"), price.cast("double").alias("price_effect"),
+    )
