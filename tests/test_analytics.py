@@ -71,6 +71,20 @@ def test_segments_cover_every_customer(spark, tables):
     assert {r.segment for r in seg.select("segment").distinct().collect()} <= {0, 1, 2, 3}
 
 
+def test_segments_separate_unlike_customers(spark):
+    # Made-up customers: ten who bought once long ago, ten who buy often and much.
+    rare = [(f"r{i}", f"r{i}", "2023-01-05", 5 + i) for i in range(10)]
+    loyal = [(f"l{i}", f"l{i}-{n}", "2024-06-05", 900 + i) for i in range(10) for n in range(30)]
+    lines = spark.createDataFrame(rare + loyal, "customer_id string, invoice_no string, day string, amount int").selectExpr(
+        "customer_id", "invoice_no", "cast(day as timestamp_ntz) invoice_ts", "1 quantity", "cast(amount as decimal(18,2)) amount"
+    )
+    segments = {r.customer_id: r.segment for r in analytics.customer_segments(lines, k=2).collect()}
+    assert len(segments) == 20
+    assert {segments[f"r{i}"] for i in range(10)} | {segments[f"l{i}"] for i in range(10)} == {0, 1}
+    assert len({segments[f"r{i}"] for i in range(10)}) == 1
+    assert analytics.customer_segments(lines.where("quantity < 0")).collect() == []
+
+
 def test_forecast_rows_per_country(spark, tables):
     lines = jobs.clean_invoice_lines(spark, tables)
     fc = analytics.monthly_revenue_forecast(lines, horizon=3)
