@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import cleaning
 from tillroll import sinks
-from tillroll.plans import analytics, customers, dates, deliveries, incremental, pipeline, products, quality, reports, returns
+from tillroll.plans import analytics, closing, customers, dates, deliveries, incremental, pipeline, products, quality, reports, returns
 from tillroll.schema import require_rows
 from tillroll.storage import stage, stage_at, work_dir
 from tillroll.sources import landing
@@ -348,6 +348,23 @@ def landing_full_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline.landing_full_run(spark, *_landing(spark, tables_dir), work_dir(spark, "landing_full_run"), HOME)
 
 
+def complete_deliveries_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the whole job over whole deliveries into a fresh output folder and returns what was loaded."""
+    tables = raw_lines(spark, tables_dir), file_manifest(spark, tables_dir), read_table(spark, tables_dir, "file_controls")
+    return pipeline.complete_deliveries_run(spark, *tables, work_dir(spark, "complete_deliveries_run"), HOME)
+
+
+def month_end_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes one report per month of booking into a fresh folder and returns all their rows."""
+    booked = stage(closing.month_end_close(raw_lines(spark, tables_dir), file_manifest(spark, tables_dir)), "month_end_close")
+    closing.write_month_reports(booked, work_dir(spark, "month_reports"))
+    return booked
+
+
+def landing_export_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.landing_export_differences(*_landing(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- products, returns and repairs
 
 

@@ -10,9 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.parsing import parse_invoice_ts, parse_price
+from tillroll.functions.money import line_amount, money_sum
+from tillroll.functions.parsing import parse_invoice_ts, parse_price, parse_quantity
+from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.joins import join_checked
 from tillroll.plans.quality import RAW_COLUMNS
+from tillroll.schema import CLEAN_COLUMNS
+from tillroll.sources.landing import folder_of, read_landing_csv, read_landing_workbooks, validate_csv_headers, validate_workbook_headers
+from tillroll.storage import stage
 
 def base_file_name(file_name) -> F.Column:
     """File name with a final '_resend' before '.csv' removed."""
@@ -131,3 +136,75 @@ def files_to_request(reconciliation: DataFrame) -> DataFrame:
     """Files of a :func:`delivery_reconciliation` to ask the sender for again, by name."""
     wanted = reconciliation.where(F.col("status").isin("not delivered", "incomplete"))
     return wanted.select("file_name", "status", "lines_missing").orderBy("file_name")
+
+
+def whole_files(raw: DataFrame, manifest: DataFrame, controls: DataFrame) -> DataFrame:
+    """Every file that is listed or has lines: whether it is listed and whole, and what it would add.
+
+    A file is whole unless its sender recorded another number of lines than arrived, repeated
+    and unreadable lines included. ``n_clean_rows`` and ``revenue`` are those of the file alone.
+    One pass over the lines gives all figures.
+    """
+    quantity, price = parse_quantity("Quantity"), parse_price("UnitPrice")
+    arrived = raw.select(F.col("source_file").alias("file_name"), quantity.alias("quantity"), price.alias("price")).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count("price").alias("n_clean_rows"),
+        money_sum(F.when(F.col("quantity") > 0, line_amount("quantity", "price"))).alias("revenue"),
+    )
+    listed = manifest.select("file_name", "arrived_at", F.lit(True).alias("listed"))
+    files = listed.join(arrived, "file_name", "full").join(controls.select("file_name", "lines_sent"), "file_name", "left")
+    n_lines = F.coalesce("n_lines", F.lit(0))
+    return files.select(
+        "file_name",
+        "arrived_at",
+        F.coalesce("listed", F.lit(False)).alias("listed"),
+        F.coalesce(F.col("lines_sent") == n_lines, F.lit(True)).alias("whole"),
+        F.coalesce("n_clean_rows", F.lit(0)).alias("n_clean_rows"),
+        "revenue",
+    )
+
+
+def chosen_deliveries(files: DataFrame) -> DataFrame:
+    """Per delivery the first of its :func:`whole_files` to arrive, ties to the smallest name.
+
+    Files with one base name are one delivery. Without a whole file ``loaded_file`` and
+    ``revenue`` are NULL and ``n_clean_rows`` is 0.
+    """
+    # NULL sorts first in a struct, so a file without a time of arrival is marked to come last.
+    place = F.struct(F.col("arrived_at").isNull(), "arrived_at", "file_name")
+    first = F.min_by(F.struct("file_name", "n_clean_rows", "revenue"), F.when(F.col("whole"), place))
+    found = files.where("listed").groupBy(base_file_name("file_name").alias("delivery")).agg(F.count(F.lit(1)).alias("n_files"), first.alias("first"))
+    return found.select(
+        "delivery",
+        "n_files",
+        F.col("first.file_name").alias("loaded_file"),
+        F.coalesce("first.n_clean_rows", F.lit(0)).alias("n_clean_rows"),
+        "first.revenue",
+    )
+
+
+def landing_export_differences(csv_files: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """Lines that a folder's workbook adds, drops or changes against the folder's CSV export.
+
+    Lines are compared after cleaning, so numbers and dates written in another way are equal. A
+    line that occurs more often in one file is a difference too; a changed line gives its old
+    and its new form. Folders without both files, or where one lacks a required column, give no
+    rows.
+    """
+    checks = validate_csv_headers(csv_files).withColumn("kind", F.lit("csv")).unionByName(
+        validate_workbook_headers(workbooks).withColumn("kind", F.lit("xlsx"))
+    )
+    folders = checks.groupBy(folder_of("path").alias("batch")).agg(F.bool_and("valid").alias("valid"), F.count_distinct("kind").alias("kinds"))
+    # Stored, since both kinds of files are picked by it.
+    comparable = stage(folders.where("valid and kinds = 2").select("batch"), "comparable-folders")
+
+    def lines_of(files: DataFrame, read, in_workbook: bool) -> DataFrame:
+        picked = files.join(comparable, folder_of(files["path"]) == comparable["batch"], "left_semi")
+        lines = clean_lines(read(picked).withColumn("batch", folder_of("path")), keep=("batch",))
+        return lines.withColumn("in_workbook", F.lit(in_workbook))
+
+    both = lines_of(csv_files, read_landing_csv, False).unionByName(lines_of(workbooks, read_landing_workbooks, True))
+    counted = both.groupBy("batch", *CLEAN_COLUMNS[:8]).agg(
+        F.count_if(~F.col("in_workbook")).alias("n_csv"), F.count_if("in_workbook").alias("n_workbook")
+    )
+    return counted.where("n_csv != n_workbook")

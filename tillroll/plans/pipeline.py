@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from tillroll import sinks
 from tillroll.operators.cleaning import balance_small_input, clean_lines
 from tillroll.operators.ranking import top_k
+from tillroll.operators.joins import join_checked
 from tillroll.plans import reports
+from tillroll.plans.deliveries import chosen_deliveries, whole_files
 from tillroll.schema import REQUIRED_COLUMNS, require_columns, require_rows
 from tillroll.sources.landing import (
     chosen_files,
@@ -239,6 +241,26 @@ def landing_full_run(
     return found.unionAll(rejected.select(F.lit("rejected"), "path", "missing"))
 
 
+def complete_deliveries_run(
+    spark: SparkSession, raw: DataFrame, manifest: DataFrame, controls: DataFrame, out_dir: str, home: str = HOME
+) -> DataFrame:
+    """Run the whole job over deliveries that arrived whole; return what was loaded of each.
+
+    Of each delivery the first whole file is loaded. Raw lines of files that are not listed or
+    not whole go to the Parquet table ``quarantine`` under ``out_dir``, with the reason. Whole
+    repeats of a loaded file are in neither. Fails and writes nothing when no clean line is
+    loaded. A rerun replaces all outputs.
+    """
+    files = stage(whole_files(raw, manifest, controls), "delivered-files")
+    deliveries = stage(chosen_deliveries(files), "deliveries")
+    loaded = deliveries.where("loaded_file is not null").select(F.col("loaded_file").alias("source_file"))
+    publish(spark, clean_lines(join_checked(raw, loaded, "source_file", "left_semi")), out_dir, home)
+    reason = F.when(~F.col("listed"), "not listed").otherwise("not whole")
+    held = files.where("not (listed and whole)").select(F.col("file_name").alias("source_file"), reason.alias("reason"))
+    join_checked(raw, held, "source_file").write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/quarantine")
+    return deliveries
+
+
 def run_pipeline(
     spark: SparkSession,
     source: str,
