@@ -1,7 +1,8 @@
 """Files of token ids, stored as compressed byte planes with an index of their chunks.
 
 One file holds, in this order: the chunks, the index, and a footer, each followed by a line
-feed. A chunk has the ids of ``CHUNK`` places in a row (the last one fewer), whatever documents
+feed. A task starts a new file after ``LINES`` of them, filling up with empty lines before the
+index, so files stay small however much a task writes. A document is never split. A chunk has the ids of ``CHUNK`` places in a row (the last one fewer), whatever documents
 they belong to. Its ids are transposed: all lowest bytes first, then all second bytes, and so
 on up to the highest byte in use. Each such plane is compressed on its own with zstandard,
 which does better on bytes of one kind. The index is compressed JSON: the file's number, for
@@ -28,6 +29,7 @@ from tillroll.runtime import ship_package_code
 from tillroll.storage import stage
 
 CHUNK = 1 << 16
+LINES = 1 << 10
 FOOTER = "<8sQ"
 MAGIC = b"IDPLANES"
 
@@ -67,21 +69,30 @@ class FileParts:
         self.size += len(part) + 1
         return part
 
+    def fits(self, length: int) -> bool:
+        """Whether ``length`` more ids leave room for the index and the footer."""
+        return len(self.index["chunks"]) - (-(self.count + length) // CHUNK) <= LINES - 2
+
     def add(self, doc_id: int | None, ids: np.ndarray) -> Iterator[bytes]:
         self.index["docs"].append([doc_id, len(ids)])
         self.waiting.append(ids)
         self.count += len(ids)
         if self.count >= CHUNK:
             joined = np.concatenate(self.waiting)
-            full = len(joined) // CHUNK * CHUNK
-            yield from (self._chunk(joined[i : i + CHUNK]) for i in range(0, full, CHUNK))
+            # A document too long for a file of its own gets longer chunks.
+            step = max(CHUNK, -(-len(joined) // (LINES - 2)))
+            full = len(joined) // step * step
+            yield from (self._chunk(joined[i : i + step]) for i in range(0, full, step))
             self.waiting, self.count = [joined[full:]], len(joined) - full
 
-    def close(self) -> Iterator[bytes]:
+    def close(self, fill: bool = False) -> Iterator[bytes]:
+        """The last parts; with ``fill`` the file gets all its lines, as another one follows."""
         import zstandard
 
         if self.count:
             yield self._chunk(np.concatenate(self.waiting))
+        if fill:
+            yield from [b""] * (LINES - 2 - len(self.index["chunks"]))
         index = zstandard.ZstdCompressor().compress(json.dumps(self.index).encode())
         yield index
         yield struct.pack(FOOTER, MAGIC, len(index))
@@ -125,7 +136,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     ship_package_code()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = FileParts(TaskContext.get().partitionId())
+        parts = FileParts(TaskContext.get().partitionId() << 32)
         started = False
         for batch in batches:
             for start, stop in text_slices(batch.column(1), 1 << 21):
@@ -133,7 +144,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                 encoded = encode_column(some.column(1), tokenizer_path)
                 started = True
                 for doc_id, ids in zip(some.column(0).to_pylist(), encoded, strict=True):
-                    ready = list(parts.add(doc_id, np.append(ids, np.uint32(end_id))))
+                    ready = []
+                    if parts.index["docs"] and not parts.fits(len(ids) + 1):
+                        ready += parts.close(fill=True)
+                        parts = FileParts(parts.index["file"] + 1)
+                    ready += parts.add(doc_id, np.append(ids, np.uint32(end_id)))
                     if ready:
                         yield pa.RecordBatch.from_arrays([pa.array(ready, pa.binary())], ["value"])
         if started:
@@ -141,7 +156,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     order = ["doc_id", F.xxhash64("text")]  # Spark samples these on its driver, so no whole texts
     ordered = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered.mapInArrow(run, "value binary").select(F.col("value").cast("string")).write.text(path)
+    lines = ordered.mapInArrow(run, "value binary").select(F.col("value").cast("string"))
+    lines.write.option("maxRecordsPerFile", LINES).text(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -163,7 +179,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 lengths = np.array([n for _, n in index["docs"]], np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array([index["file"]] * len(sums), pa.int32()),
+                        pa.array([index["file"]] * len(sums), pa.int64()),
                         pa.array([d for d, _ in index["docs"]], pa.int64()),
                         pa.array(np.cumsum(lengths) - lengths),
                         pa.array(lengths),
@@ -173,7 +189,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 )
 
     files = spark.read.format("binaryFile").load(path).select("content")
-    rows = stage(files.mapInArrow(run, "file int, doc_id long, within long, n_tokens long, ids_crc32 long"), "token-rows")
+    rows = stage(files.mapInArrow(run, "file long, doc_id long, within long, n_tokens long, ids_crc32 long"), "token-rows")
     sizes = rows.groupBy("file").agg(F.sum("n_tokens").alias("size"))
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
