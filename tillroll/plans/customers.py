@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -17,52 +18,26 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_sum
 from tillroll.operators.cleaning import identified_sales
+from tillroll.operators.pairs import pair_counts
 from tillroll.plans.products import product_codes
 from tillroll.runtime import ship_package_code
 from tillroll.storage import stage
 
-#: Pairs are added up in a task whenever so many have come together.
-PAIRS_AT_ONCE = 1 << 23
+#: Pairs of products that a task has counters for at once.
+PAIRS_AT_ONCE = 1 << 25
 
+#: Similarities are added up as whole numbers of this size.
+SIMILARITY_STEPS = 10**9
 
-def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often two numbers ``a`` < ``b`` stand in one of the sorted lists ``items``, in parts to be added up."""
-    waiting: list[np.ndarray] = []
 
-    def added_up() -> pa.RecordBatch:
-        pairs, counts = np.unique(np.concatenate(waiting), return_counts=True)
-        waiting.clear()
-        return pa.RecordBatch.from_arrays([pa.array(pairs >> 32), pa.array(pairs & 0xFFFFFFFF), pa.array(counts)], ["a", "b", "n"])
-
-    size = 0
-    for batch in batches:
-        for row in batch.column(0):
-            items = row.values.to_numpy().astype(np.int64)
-            step = max(PAIRS_AT_ONCE // len(items), 1)
-            for start in range(0, len(items) - 1, step):
-                first = items[start : start + step, None]
-                waiting.append((first << 32 | items[start:])[first < items[start:]])
-                size += len(waiting[-1])
-                if size >= PAIRS_AT_ONCE:
-                    yield added_up()
-                    size = 0
-    if waiting:
-        yield added_up()
-
-
-def similar_products(bought: DataFrame, products: DataFrame, neighbours: int) -> DataFrame:
-    """The ``neighbours`` products most similar to each (``item``, ``other``, ``similarity``).
+def similar_products(owned: DataFrame, products: DataFrame, neighbours: int) -> DataFrame:
+    """The ``neighbours`` products most similar to each (``item``, ``other``, ``similarity``, ``place``).
 
     Two products are similar if many customers have both: their number over the root of the
-    product of each one's buyers. ``bought`` has each customer's items once, ``products`` the
-    number of buyers of each item. A customer has at most the whole catalogue, and its pairs are
-    added up where they arise, so at most one row per pair of products and part leaves a task.
+    product of each one's buyers. ``owned`` has each customer's ``items``, ``products`` the number of
+    buyers of each item.
     """
-    ship_package_code()
-    # A fixed number of parts, as few bytes hold many pairs and Spark would merge small parts.
-    parts = int(bought.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sets = bought.repartition(parts, "customer_id").groupBy("customer_id").agg(F.array_sort(F.collect_list("item")).alias("items")).where(F.size("items") > 1)
-    both = sets.select("items").mapInArrow(count_pairs, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+    both = pair_counts(owned, "customer_id", products.count() + 1, PAIRS_AT_ONCE)
     buyers = lambda end: products.select(F.col("item").alias(end), F.col("buyers").alias(f"{end}_buyers"))
     joint = both.join(buyers("a"), "a").join(buyers("b"), "b")
     share = F.round(F.col("n") / F.sqrt((F.col("a_buyers") * F.col("b_buyers")).cast("double")), 9).cast("decimal(10,9)")
@@ -70,7 +45,39 @@ def similar_products(bought: DataFrame, products: DataFrame, neighbours: int) ->
     found = found.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("pair"), "similarity")
     found = found.select(F.col("pair.a").alias("item"), F.col("pair.b").alias("other"), "similarity")
     nearest = Window.partitionBy("item").orderBy(F.desc("similarity"), "other")
-    return found.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= neighbours).drop("place")
+    return found.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= neighbours)
+
+
+def best_offers(near: Broadcast, n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Picks each customer's ``n`` best products from the neighbours of its own ones.
+
+    ``near`` holds two tables with one row per product: its neighbours, 0 for none, and their
+    similarities as whole numbers.
+    """
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        others, similarity = near.value
+        for batch in batches:
+            found = []
+            for row in batch.column("items"):
+                items = row.values.to_numpy()
+                offered, at = np.unique(others[items], return_inverse=True)
+                # Whole numbers below 2**53, so the sums are exact in any order.
+                scores = np.bincount(at.ravel(), similarity[items].ravel())
+                scores[np.isin(offered, items) | (offered == 0)] = 0
+                best = np.lexsort((offered, -scores))[:n]
+                best = best[scores[best] > 0]
+                found.append((offered[best], scores[best] / SIMILARITY_STEPS))
+            sizes = [len(items) for items, _ in found]
+            customers = batch.column("customer_id").take(pa.array(np.repeat(np.arange(len(found)), sizes)))
+            ranks = np.concatenate([np.arange(1, size + 1) for size in sizes] or [[]]).astype(np.int32)
+            offers = [np.concatenate(part) for part in zip(*found, strict=True)] or [[], []]
+            yield pa.RecordBatch.from_arrays(
+                [customers, pa.array(offers[0], pa.int64()), pa.array(offers[1], pa.float64()), pa.array(ranks, pa.int32())],
+                ["customer_id", "item", "score", "rank"],
+            )
+
+    return pick
 
 
 def customer_recommendations(lines: DataFrame, n: int = 5, neighbours: int = 20) -> DataFrame:
@@ -87,18 +94,20 @@ def customer_recommendations(lines: DataFrame, n: int = 5, neighbours: int = 20)
     counted = sold.groupBy("product_code").agg(F.count(F.lit(1)).alias("buyers"))
     number = F.row_number().over(Window.orderBy("product_code")).cast("long")
     products = stage(counted.withColumn("item", number), "catalogue")
-    bought = stage(sold.join(products, "product_code").select("customer_id", "item"), "customer-items")
-    near = stage(similar_products(bought, products, neighbours), "similar-products")
-
-    offers = bought.join(near, "item").select("customer_id", F.col("other").alias("item"), "similarity")
-    owned = bought.select("customer_id", "item", F.lit(None).cast("decimal(10,9)").alias("similarity"))
-    # An owned product adds a row without similarity, which rules it out without another join.
-    scored = offers.unionAll(owned).groupBy("customer_id", "item").agg(
-        F.sum("similarity").alias("score"), F.bool_or(F.col("similarity").isNull()).alias("owned")
-    )
-    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "item")
-    ranked = scored.where(~F.col("owned")).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
-    return ranked.join(products, "item").select("customer_id", "product_code", F.col("score").cast("double").alias("score"), "rank")
+    items = F.array_sort(F.collect_list("item")).alias("items")
+    owned = stage(sold.join(products, "product_code").groupBy("customer_id").agg(items), "customer-items")
+
+    # A few neighbours per product of the catalogue, however many customers there are.
+    near = similar_products(owned, products, neighbours).withColumn("similarity", (F.col("similarity") * SIMILARITY_STEPS).cast("long"))
+    near = near.toPandas()
+    tables = np.zeros((2, products.count() + 1, neighbours), np.int64)
+    tables[:, near["item"], near["place"] - 1] = near["other"], near["similarity"]
+    ship_package_code()
+    pick = best_offers(lines.sparkSession.sparkContext.broadcast(tables), n)
+    # Few bytes hold many products, so the customers are dealt by number and not by size.
+    dealt = owned.repartition(4 * lines.sparkSession.sparkContext.defaultParallelism, "customer_id")
+    ranked = dealt.mapInArrow(pick, "customer_id string, item long, score double, rank int")
+    return ranked.join(F.broadcast(products), "item").select("customer_id", "product_code", "score", "rank")
 
 
 # ---------------------------------------------------------------- repurchase
