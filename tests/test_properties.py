@@ -45,3 +45,14 @@ def test_reports_agree(spark, tables):
     assert dim.count() == dim.select("stock_code").distinct().count()
     sizes = reports.invoice_size_distribution(lines).collect()
     assert sum(r.n_invoices for r in sizes) == reports.invoice_count(lines).collect()[0][0]
+
+
+def test_repeated_rows_are_found_without_shuffling_all_rows(spark):
+    """Made-up rows; only hashes of all rows and the repeated rows themselves are dealt out."""
+    from tillroll.plans.quality import RAW_COLUMNS, repeated_lines
+
+    rows = [tuple(f"{c}{i}" for c in RAW_COLUMNS) for i in range(500)]
+    rows += rows[:3] + rows[:1] + [(None,) * 9] * 2
+    found = repeated_lines(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in RAW_COLUMNS)))
+    assert {r.InvoiceNo: r.n_copies for r in found.collect()} == {"InvoiceNo0": 3, "InvoiceNo1": 2, "InvoiceNo2": 2, None: 2}
+    assert "bitmap_construct_agg" in found._jdf.queryExecution().optimizedPlan().toString()

@@ -22,6 +22,9 @@ from tillroll.schema import REQUIRED_COLUMNS
 
 RAW_COLUMNS = REQUIRED_COLUMNS + ("source_file",)
 
+#: Hashes of repeated rows are told apart by so many places, one bit each.
+HASH_PLACES = 1 << 29
+
 
 def _text_counts(raw: DataFrame, column: str) -> DataFrame:
     return (
@@ -97,9 +100,21 @@ def null_profile(raw: DataFrame) -> DataFrame:
 
 
 def repeated_lines(raw: DataFrame) -> DataFrame:
-    """Raw rows that occur more than once (all nine columns equal, NULL equal to NULL)."""
+    """Raw rows that occur more than once (all nine columns equal, NULL equal to NULL).
+
+    Only hashes of all rows are shuffled at first. Those found twice set a bit in a broadcast table
+    of at most 64 MB; rows without a bit can't be repeated, and only the others are compared whole.
+    """
+    place = F.pmod(F.xxhash64(*RAW_COLUMNS), F.lit(HASH_PLACES))
+    hashed = raw.select(F.xxhash64(*RAW_COLUMNS).alias("hash")).groupBy("hash").agg(F.count(F.lit(1)).alias("n"))
+    found = hashed.where("n > 1").select(F.pmod("hash", F.lit(HASH_PLACES)).alias("place"))
+    bits = found.groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    placed = raw.select(*RAW_COLUMNS, place.alias("place")).join(F.broadcast(bits), F.bitmap_bucket_number("place") == F.col("bucket"))
+    at = F.bitmap_bit_position("place").cast("int")
+    byte = F.conv(F.hex(F.substring("bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    maybe = placed.where(F.getbit(byte, at % 8) == 1)
     return (
-        raw.groupBy(*RAW_COLUMNS)
+        maybe.groupBy(*RAW_COLUMNS)
         .agg(F.count(F.lit(1)).alias("n_copies"))
         .where(F.col("n_copies") >= 2)
     )
