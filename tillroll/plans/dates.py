@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.parsing import REPAIR_LAYOUTS, date_layout_number, year_month
+from tillroll.functions.parsing import REPAIR_LAYOUTS, read_date, year_month
 from tillroll.operators.cleaning import clean_lines
 from tillroll.schema import CLEAN_COLUMNS
 from tillroll.storage import stage
@@ -18,14 +18,16 @@ def repaired_invoice_dates(raw: DataFrame, layouts: Sequence[str] = REPAIR_LAYOU
 
     A line that no layout reads gets the moment found on most other lines of its invoice, the
     earliest among equals. ``date_source`` says where a date comes from: 'layout 1' and so on,
-    'invoice', or NULL where there is none. Only the undated lines and their invoices are
-    shuffled; all others pass through.
+    'invoice', or NULL where there is none. Each date is read once: the clean lines are stored
+    before they are split into dated and undated ones. The dated ones are not shuffled.
     """
-    number = date_layout_number(F.col("InvoiceDate").cast("string"), layouts)
-    named = raw.withColumn("date_source", F.concat(F.lit("layout "), number.cast("string")))
-    lines = clean_lines(named, keep=("date_source",), layouts=layouts)
+    named = raw.withColumn("read", read_date(F.col("InvoiceDate").cast("string"), layouts))
+    named = named.withColumn("date_source", F.concat(F.lit("layout "), F.col("read.number").cast("string")))
+    if dict(raw.dtypes)["InvoiceDate"] == "string":
+        named = named.withColumn("InvoiceDate", F.col("read.ts"))
+    lines = stage(clean_lines(named, keep=("date_source",)), "dated-lines")
     dated = lines.where(F.col("invoice_ts").isNotNull())
-    undated = stage(lines.where(F.col("invoice_ts").isNull()).drop("invoice_ts", "year_month", "date_source"), "undated-lines")
+    undated = lines.where(F.col("invoice_ts").isNull()).drop("invoice_ts", "year_month", "date_source")
 
     votes = dated.select("invoice_no", "invoice_ts").join(undated.select("invoice_no").distinct(), "invoice_no", "left_semi")
     counted = votes.groupBy("invoice_no", "invoice_ts").agg((-F.count(F.lit(1))).alias("order"))
