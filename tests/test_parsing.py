@@ -27,6 +27,15 @@ def test_dates(spark):
     ]
 
 
+def test_dates_are_read_by_a_cast(spark):
+    """Cutting a date into its fields costs twice as much; only second 60 needs it."""
+    dates = spark.createDataFrame([("2024-03-05 07:08:60",), ("0/5/2024 7:08",), ("2/9/0004 1:00",)], "v string")
+    read_dates = dates.select(parsing.parse_invoice_ts("v"))
+    assert [r[0] for r in read_dates.collect()] == [dt.datetime(2024, 3, 5, 7, 9), None, dt.datetime(4, 2, 9, 1, 0)]
+    plan = dates.select(parsing.layout_ts("v", parsing.SLASH_DATE_FORMAT))._jdf.queryExecution().optimizedPlan().toString()
+    assert "make_timestamp" not in plan and "as timestamp_ntz" in plan
+
+
 def test_quantities(spark):
     values = ["2.7", "-3.0", " 6", "12 ", "1e2", "x", "n/a", "2147483647", "2147483648", "-2.9", None]
     assert read(spark, values, parsing.parse_quantity) == [2, -3, 6, 12, 100, None, None, 2147483647, None, -2, None]
