@@ -1,10 +1,11 @@
 """Keyed upserts are idempotent and equal a full recomputation; reloads replace a file's rows."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
-from tillroll import clean_lines
+from tillroll import clean_lines, storage
 from tillroll.plans import incremental, reports
 
 HEADER = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country", "source_file"]
@@ -125,3 +126,23 @@ def test_late_lines_revise_the_country_history(spark, tmp_path):
     for _ in range(2):
         table.merge(lines("f2", ("1", 3, "Spain"), ("1", 9, "Norway"), (None, 9, "Norway")))
         assert periods() == [("1", 1, "FRANCE", 3), ("1", 3, "SPAIN", 5), ("1", 5, "FRANCE", 9), ("1", 9, "NORWAY", None), ("2", 3, "ITALY", None)]
+
+
+def test_files_are_loaded_in_tasks_that_sort_in_memory(spark, tmp_path, monkeypatch):
+    """Made-up lines in four stored files; with a low limit each is read, sorted and written by its own task."""
+    rows = [(str(i), "P1", "Mug", "1", "2024-01-01 10:00:00", "2.50", "1", "UK", "f1") for i in range(400)]
+    spark.createDataFrame(rows, SCHEMA).repartition(4).write.parquet(str(tmp_path / "raw"))
+    before = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    monkeypatch.setattr(storage, "SORTED_READ_BYTES", 1 << 14)
+    spark.conf.set("spark.sql.files.openCostInBytes", "10k")
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        raw = spark.read.parquet(str(tmp_path / "raw"))
+        incremental.load_files(spark, raw, raw.select("source_file").limit(1), str(tmp_path / "facts"))
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before["spark.sql.files.maxPartitionBytes"]
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+        spark.conf.set("spark.sql.files.openCostInBytes", before["spark.sql.files.openCostInBytes"])
+    assert incremental.read_fact_table(spark, str(tmp_path / "facts")).count() == 400
+    written = [name for name in os.listdir(tmp_path / "facts" / "source_file=f1") if name.endswith(".parquet")]
+    assert len(written) >= 4

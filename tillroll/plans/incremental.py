@@ -29,6 +29,7 @@ from tillroll.functions.money import exact_sum
 from tillroll.operators.cleaning import clean_lines, sales
 from tillroll.operators.ranking import order_desc
 from tillroll.schema import CLEAN_SCHEMA
+from tillroll.storage import small_reads
 
 DEFAULT_BUCKETS = 64
 
@@ -303,19 +304,17 @@ def load_files(spark: SparkSession, raw: DataFrame, files: DataFrame, table_path
 
     The fact table is partitioned by ``source_file`` and written with dynamic partition
     overwrite, so only the loaded files' partitions are replaced. Rows are not shuffled
-    by file before writing: one large file would otherwise be written by one task.
+    by file before writing: one large file would otherwise be written by one task. Each task
+    sorts its rows by file, so it reads no more than it can sort in memory.
 
     Each file also gets one row without any value, not even a price. It makes Spark replace the
     rows of a file that has no clean line any more; :func:`read_fact_table` leaves it out.
     """
     lines = clean_lines(lines_of_files(raw, files, keep=True), keep=("source_file",))
     lines = lines.unionByName(files.select("source_file").distinct(), allowMissingColumns=True)
-    (
-        lines.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source_file")
-        .parquet(table_path)
-    )
+    writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file")
+    with small_reads(spark):
+        writer.parquet(table_path)
 
 
 def read_fact_table(spark: SparkSession, table_path: str) -> DataFrame:
