@@ -64,6 +64,14 @@ def test_returns_find_the_latest_earlier_sale(spark):
     ]
 
 
+def test_the_search_for_sales_is_stored(spark):
+    """It runs in tasks of its own size, so what is left for the result is a join."""
+    rows = [("S", "A", "Mug", "2", "1/1/2024 9:00", "1", "1"), ("R", "A", "Mug", "-1", "1/2/2024 9:00", "1", "1")]
+    found = returns.returns_matched_to_sales(clean_lines(raw_lines(spark, rows)))
+    assert [(r.sale_invoice_no, r.days_since_sale) for r in found.collect()] == [("S", 1)]
+    assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_spellings_of_one_product_are_merged(spark):
     rows = [
         ("1", "85a", "Café  mug", "2", "x", "1.50", "1"), ("2", " 85A ", "CAFÉ MUG ", "1", "x", "1.50", "1"), ("3", "85A", "Blue mug", "-4", "x", "1.50", "1"),
