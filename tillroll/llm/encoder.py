@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from itertools import chain, filterfalse
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +17,11 @@ KEPT_WORDS = 1_500_000
 #: Characters that Python or the tokenizer takes for white space, but for space and line feed.
 _RARE_SPACE = re.compile("[\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
-#: Places inside a word where a new token starts in any case.
-_SURE_CUT = re.compile(r"(?<=[A-Za-z])(?=[.,])|(?<=[.,])(?=\n\S)")
+#: Places inside a word where a new token starts in any case: after a letter before a mark, and before a line feed.
+_SURE_CUT = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[!-/:-@[-`{-~])|(?<=\S)(?=\n\S)")
+
+#: So many new words are encoded as one text, which takes less time than one by one or all at once.
+_TOGETHER = 32
 
 
 class WordEncoder:
@@ -36,7 +39,11 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self.tokenizer.get_vocab()
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.spaced[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
         self.words: dict[str, bytes] = {}
+        self.tails: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -45,19 +52,26 @@ class WordEncoder:
         wide = "  " in text or "\n " in text or " \n" in text or any(s in text for s in self.special)
         return not wide and not _RARE_SPACE.search(text)
 
-    def _learn(self, texts: list[list[str]]) -> None:
-        """Keep the ids of all words of ``texts``, which stand for themselves with a space before them."""
-        # Nearly all words are known, so they are looked up one by one rather than gathered first.
-        new = set(filterfalse(self.words.__contains__, chain.from_iterable(texts)))
+    def _ids_after_space(self, words: list[str]) -> list[bytes]:
+        """The ids of each word with a space before it; only the first one starts with a space."""
+        joined = [" " + " ".join(words[i : i + _TOGETHER]) for i in range(0, len(words), _TOGETHER)]
+        data = b"".join(self._ids(joined))
+        starts = (np.flatnonzero(self.spaced[np.frombuffer(data, np.uint32)]) * 4).tolist()
+        return [data[i:j] for i, j in pairwise([*starts, len(data)])]
+
+    def _learn(self, new: set[str]) -> None:
+        """Keep the ids of ``new`` words, which stand for themselves with a space before them."""
         if len(self.words) + len(new) > KEPT_WORDS:
             self.words.clear()
-            new = set(chain.from_iterable(texts))
-        cut = {word: parts for word in new if len(parts := _SURE_CUT.split(word)) > 1}
-        stems = new.difference(cut).union(parts[0] for parts in cut.values()).difference(self.words)
-        tails = list({part for parts in cut.values() for part in parts[1:]})
-        self.words.update(zip(stems, self._ids([f" {stem}" for stem in stems]), strict=True))
-        ends = dict(zip(tails, self._ids(tails), strict=True))
-        self.words.update((word, self.words[parts[0]] + b"".join([ends[p] for p in parts[1:]])) for word, parts in cut.items())
+            self.tails.clear()
+        # Most words are letters only, which is faster to see than that they have no cut.
+        cut = {word: parts for word in new if not word.isalpha() and len(parts := _SURE_CUT.split(word)) > 1}
+        stems = list(new.difference(cut).union(parts[0] for parts in cut.values()).difference(self.words))
+        self.words.update(zip(stems, self._ids_after_space(stems), strict=True))
+        tails = list({part for parts in cut.values() for part in parts[1:]}.difference(self.tails))
+        self.tails.update(zip(tails, self._ids(tails), strict=True))
+        for word, (stem, *rest) in cut.items():
+            self.words[word] = self.words[stem] + b"".join([self.tails[part] for part in rest])
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers; a null text has none."""
@@ -65,9 +79,14 @@ class WordEncoder:
         first = self._ids([words[0] if words else text or "" for words, text in zip(rest, texts, strict=True)])
         for words in rest:
             del words[:1]
-        self._learn(rest)
-        of = self.words.__getitem__
-        return [np.frombuffer(ids + b"".join(map(of, words)), np.uint32) for ids, words in zip(first, rest, strict=True)]
+        # Each word is looked up once, and only those not known before a second time.
+        found = [list(map(self.words.get, words)) for words in rest]
+        gaps = [[i for i, ids in enumerate(known) if ids is None] if None in known else [] for known in found]
+        self._learn({words[i] for words, missing in zip(rest, gaps, strict=True) for i in missing})
+        for words, known, missing in zip(rest, found, gaps, strict=True):
+            for i in missing:
+                known[i] = self.words[words[i]]
+        return [np.frombuffer(ids + b"".join(known), np.uint32) for ids, known in zip(first, found, strict=True)]
 
 
 def encoder(path: str) -> WordEncoder:
