@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import decontaminate, near_join, packing, quality, toxicity
 from tillroll.llm.worker import unused_name
+from tillroll.operators.joins import join_checked
 from tillroll.storage import stage
 
 
@@ -37,8 +38,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     groups = near_join.link_documents(keyed.select(F.col(key).alias("doc_id"), "text"))
     groups = groups.select(F.col("doc_id").alias(key), F.col("component_id").alias("group"))
     rows = keyed.select(key, F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), key).alias("order"))
-    first = rows.join(groups, key).groupBy("group").agg(F.min("order")[key].alias(key))
-    return keyed.join(stage(first.select(key), "kept-rows"), key, "left_semi").select(docs.columns)
+    first = rows.join(groups, key).groupBy("group").agg(F.min("order")[key].alias("first"))
+    copies = stage(groups.join(first, "group").where(F.col(key) != F.col("first")).select(key), "dropped-rows")
+    # Copies are few beside the texts, which needn't be shuffled to leave them out.
+    return join_checked(keyed, copies, key, "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -23,3 +23,19 @@ def test_one_row_of_each_group_stays(spark, tmp_path):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path)).collect()
     assert sorted(map(tuple, kept), key=str) == sorted([(7, one), (None, two), (8, three), (3, f"{four} more"), (9, None)], key=str)
+
+
+def test_texts_are_not_shuffled_to_leave_out_copies(spark, tmp_path):
+    """Made-up texts. Joins are broadcast only where the code asks for it, as with large tables."""
+    texts = [" ".join(f"w{(i * 7 + k * k) % 60}" for k in range(40)) for i in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts + texts)), "doc_id long, text string")
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, -1)
+    try:
+        kept = corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning" not in plan
+        assert sorted(map(tuple, kept.collect())) == list(enumerate(texts))
+    finally:
+        spark.conf.set(name, before)

@@ -2,8 +2,10 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
+from tillroll import storage
 from tillroll.llm import near_join
 
 
@@ -42,3 +44,16 @@ def test_crowded_texts_and_widespread_passages(spark, monkeypatch, few):
     for width, percent in ((4, 85), (5, 80), (2, 60)):
         found = near_join.link_documents(docs, width, percent).collect()
         assert {r.doc_id: r.component_id for r in found} == all_pairs(rows, width, percent)
+
+
+def test_sets_are_removed_after_use(spark, tmp_path, monkeypatch):
+    """Made-up texts. The sets take as much room as the texts, and the result outlives them."""
+    folder = lambda session, name: f"{tmp_path}/{name}/{len(list(tmp_path.rglob('*')))}"
+    for module in (storage, near_join):
+        monkeypatch.setattr(module, "work_dir", folder)
+    text = " ".join(f"w{i}" for i in range(30))
+    docs = spark.createDataFrame([(1, text), (2, text), (3, f"{text} more"), (4, "other words")], "doc_id long, text string")
+    found = near_join.link_documents(docs)
+    left = list(tmp_path.rglob("*.parquet"))
+    assert left and not [p for p in left if "keys" in pq.read_schema(p).names]
+    assert {r.doc_id: r.component_id for r in found.collect()} == {1: 1, 2: 1, 3: 1, 4: 4}

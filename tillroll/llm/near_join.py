@@ -357,12 +357,14 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     are not compared with each other, so most links within large groups are never looked at.
     """
     ship_package_code()
+    spark, own = docs.sparkSession, work_dir(docs.sparkSession, "linked-texts")
     docs = docs.select("doc_id", "text")
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, width))
-    every = stage(_sets(docs, width, percent, "short", common), "shingle-sets")
+    every = stage_at(_sets(docs, width, percent, "short", common), f"{own}/shingle-sets")
     same = ["size", "sum", "mixed"]
     usable = every.where("size > 0 and id is not null")
-    distinct = stage(usable.groupBy(*same).agg(F.min("id").alias("id"), *(F.first(c).alias(c) for c in (*MARKS, "keys"))), "distinct-sets")
+    distinct = usable.groupBy(*same).agg(F.min("id").alias("id"), *(F.first(c).alias(c) for c in (*MARKS, "keys")))
+    distinct = stage_at(distinct, f"{own}/distinct-sets")
     copies = distinct.select(*same, F.col("id").alias("first"))
     joined = _Join(docs.withColumnRenamed("doc_id", "id"), distinct.select("id", "size", *MARKS, "keys"), width, percent, common)
     crowded = stage(joined.pass_over(joined.sets, FEW), "crowded-texts")
@@ -373,4 +375,8 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     lowest = grouped.groupBy("group").agg(F.min("first").alias("component_id"))
     named = stage(grouped.join(lowest, "group").select(*same, "component_id"), "components")
     found = every.join(named, same, "left")
-    return found.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+    found = found.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+    found = stage(found, "linked-documents")
+    # The sets take about as much room as the texts; the result doesn't need them.
+    remove_own(spark, own)
+    return found
